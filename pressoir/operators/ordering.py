@@ -68,8 +68,9 @@ def positions_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     g = "_ord_g"
     numbered = global_position(df, [*keys, *order], name=g)
     firsts = numbered.groupBy(*keys).agg(F.min(g).alias("_ord_first"))
-    out = numbered.join(firsts, [numbered[k].eqNullSafe(firsts[k]) for k in keys])
-    out = out.select(*[numbered[c] for c in numbered.columns], "_ord_first")
+    firsts = firsts.select(*[F.col(k).alias(f"_ord_fk_{k}") for k in keys], "_ord_first")
+    out = numbered.join(firsts, [F.col(k).eqNullSafe(F.col(f"_ord_fk_{k}")) for k in keys])
+    out = out.drop(*[f"_ord_fk_{k}" for k in keys])
     out = out.withColumn(name, F.col(g) - F.col("_ord_first") + 1)
     if previous:
         prev = numbered.select(
