@@ -26,7 +26,7 @@ def _q(name: str) -> str:
 
 
 def distinct_counts(df: DataFrame, column_sets: Iterable[Sequence[str]],
-                    batch: int = 1024) -> dict[frozenset, int]:
+                    batch: int = 256) -> dict[frozenset, int]:
     """``d(X)`` for each column set (``frozenset`` of names); the empty set is allowed."""
     cols = list(df.columns)
     sets = list(dict.fromkeys(frozenset(s) for s in column_sets))
@@ -147,16 +147,29 @@ def discover_superkeys(df: DataFrame, max_size: int = 3) -> list[tuple[list[str]
 
 
 def discover_keys(df: DataFrame) -> list[tuple[list[str], int]]:
-    """All minimal keys, smallest first; the full column set when no proper subset is one."""
+    """All minimal keys, smallest first; the full column set when no proper subset is one.
+
+    A column whose removal from the full set loses the superkey property belongs to every key
+    (it is essential), so the level-wise search runs only over supersets of the essential
+    columns, with the usual pruning of supersets of superkeys.
+    """
     search = _LevelSearch(df)
-    n = len(search.cols)
+    cols = search.cols
+    n = len(cols)
+    if n == 1:
+        return [(cols, 1)]
+    minus_one = {c: search.all - {c} for c in cols}
+    search.d.update(distinct_counts(search.df, minus_one.values()))
+    essential = frozenset(c for c, s in minus_one.items() if search.d[s] != search.d_all)
+    rest = [c for c in cols if c not in essential]
     keys: list[frozenset] = []
-    for size in range(1, n):
-        sets = [frozenset(c) for c in combinations(search.cols, size)]
+    for extra in range(0 if essential else 1, len(rest) + 1):
+        sets = [essential | frozenset(c) for c in combinations(rest, extra)]
+        sets = [s for s in sets if len(s) < n]
         todo = [s for s in sets if not search.contains_superkey(s)]
         if not todo:
             break
-        search.d.update(distinct_counts(search.df, todo))
+        search.d.update(distinct_counts(search.df, [s for s in todo if s not in search.d]))
         for s in todo:
             if search.d[s] == search.d_all:
                 search.superkeys.append(s)
