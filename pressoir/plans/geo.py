@@ -21,7 +21,12 @@ def read_gazetteer(spark: SparkSession, folder: str) -> DataFrame:
 
     Files are read in parallel; each array element becomes a row.
     """
-    return spark.read.schema(GAZETTEER_SCHEMA).option("multiLine", True).json(folder)
+    rows = spark.read.schema(GAZETTEER_SCHEMA).option("multiLine", True).json(folder)
+    return rows.select(*GAZETTEER_SCHEMA.fieldNames())
+
+
+# The gazetteer files hold exactly the cities' names and coordinates.
+LOAD_CITY_GAZETTEER_SQL = "SELECT name, gps_lat, gps_lng FROM cities"
 
 
 def lookup_first_match(places: DataFrame, name: str = "name", order: str = "city_id") -> DataFrame:
