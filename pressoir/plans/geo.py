@@ -25,10 +25,6 @@ def read_gazetteer(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select(*GAZETTEER_SCHEMA.fieldNames())
 
 
-# The gazetteer files hold exactly the cities' names and coordinates.
-LOAD_CITY_GAZETTEER_SQL = "SELECT name, gps_lat, gps_lng FROM cities"
-
-
 def lookup_first_match(places: DataFrame, name: str = "name", order: str = "city_id") -> DataFrame:
     """One entry per lower-cased name (no trimming): the one with the smallest ``order``.
 
