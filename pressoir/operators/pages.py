@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from pressoir.operators.parallel import spread
+
 
 def flat_map_pages(df: DataFrame, fn: Callable[[str | None], Iterable[tuple]],
                    out_schema: T.StructType, keep: Sequence[str], html_col: str = "html") -> DataFrame:
@@ -36,7 +38,7 @@ def flat_map_pages(df: DataFrame, fn: Callable[[str | None], Iterable[tuple]],
             else:
                 yield pd.DataFrame({n: pd.Series([], dtype=object) for n in names})
 
-    return df.select(*keep, html_col).mapInPandas(run, schema)
+    return spread(df.select(*keep, html_col)).mapInPandas(run, schema)
 
 
 def strings(*names: str) -> T.StructType:
