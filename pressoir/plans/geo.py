@@ -82,9 +82,10 @@ def route_status_summary(spark: SparkSession, base: str) -> DataFrame:
 
 
 CITY_LOOKUP_SQL = """
-SELECT name_key, arg_min(city_id, city_id) AS city_id, arg_min(name, city_id) AS name,
-       arg_min(gps_lat, city_id) AS gps_lat, arg_min(gps_lng, city_id) AS gps_lng
-FROM (SELECT lower(name) AS name_key, * FROM cities) GROUP BY name_key
+SELECT name_key, city_id, name, gps_lat, gps_lng FROM (
+  SELECT lower(name) AS name_key, *, row_number() OVER (PARTITION BY lower(name) ORDER BY city_id) AS k
+  FROM cities)
+WHERE k = 1
 """
 _LOOKUP = f"({CITY_LOOKUP_SQL})"
 ROUTE_DISTANCES_SQL = f"""
@@ -93,12 +94,13 @@ SELECT r.route_id, r.origin, r.destination,
             WHEN o.name_key IS NULL AND d.name_key IS NULL THEN 'both_not_found'
             WHEN o.name_key IS NULL THEN 'origin_not_found' ELSE 'destination_not_found' END AS status,
        CASE WHEN o.name_key IS NOT NULL AND d.name_key IS NOT NULL THEN
-         2 * 6371.009 * asin(sqrt(least(1.0, pow(sin(radians(d.gps_lat - o.gps_lat) / 2), 2)
-           + cos(radians(o.gps_lat)) * cos(radians(d.gps_lat))
-           * pow(sin(radians(d.gps_lng - o.gps_lng) / 2), 2)))) END AS distance_km
+         2 * 6371.009 * asin(sqrt(CASE WHEN a > 1 THEN 1.0 ELSE a END)) END AS distance_km
 FROM routes r
 LEFT JOIN {_LOOKUP} o ON o.name_key = lower(r.origin)
-LEFT JOIN {_LOOKUP} d ON d.name_key = lower(r.destination)
+LEFT JOIN {_LOOKUP} d ON d.name_key = lower(r.destination),
+LATERAL (SELECT pow(sin(radians(d.gps_lat - o.gps_lat) / 2), 2)
+           + cos(radians(o.gps_lat)) * cos(radians(d.gps_lat))
+           * pow(sin(radians(d.gps_lng - o.gps_lng) / 2), 2) AS a) h
 """
 ROUTE_STATUS_SUMMARY_SQL = f"""
 SELECT CAST(date_trunc('month', r.requested_at AT TIME ZONE 'UTC') AS DATE) AS month, x.status,
