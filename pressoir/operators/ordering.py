@@ -74,17 +74,18 @@ def positions_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     out = out.withColumn(name, F.col(g) - F.col("_ord_first") + 1)
     if previous:
         prev = numbered.select(
-            (F.col(g) + 1).alias(g), *[F.col(k).alias(f"_ord_pk_{k}") for k in keys],
+            (F.col(g) + 1).alias(g), F.lit(True).alias("_ord_hit"),
+            *[F.col(k).alias(f"_ord_pk_{k}") for k in keys],
             *[F.col(c).alias(f"prev_{c}") for c in previous],
         )
         out = out.join(prev, g, "left")
-        same = F.lit(True)
+        same = F.col("_ord_hit").isNotNull()
         for k in keys:
             same = same & F.col(k).eqNullSafe(F.col(f"_ord_pk_{k}"))
         out = out.withColumn("has_prev", F.coalesce(same, F.lit(False)))
         for c in previous:
             out = out.withColumn(f"prev_{c}", F.when(F.col("has_prev"), F.col(f"prev_{c}")))
-        out = out.drop(*[f"_ord_pk_{k}" for k in keys])
+        out = out.drop("_ord_hit", *[f"_ord_pk_{k}" for k in keys])
     return out.drop(g, "_ord_first")
 
 
