@@ -22,7 +22,10 @@ def documents(spark: SparkSession, base: str, cols: tuple = ("doc_id", "text", "
 
 
 def word_occurrences(docs: DataFrame) -> DataFrame:
-    return docs.select(F.explode(tx.words(F.col("text"))).alias("word"))
+    """One row per token occurrence (exploded first, then empty tokens dropped, which keeps
+    the whole step inside generated code)."""
+    toks = F.split(F.lower(F.coalesce(F.col("text"), F.lit(""))), tx.WHITESPACE_RUN)
+    return docs.select(F.explode(toks).alias("word")).where(F.col("word") != "")
 
 
 def word_counts_of(docs: DataFrame) -> DataFrame:
