@@ -218,6 +218,12 @@ def train_campaign_classifier(spark: SparkSession, base: str, output: str | None
     res.model.write().overwrite().save(f"{out}/model")
     scored = classifier.score(res.model, test, ID).persist()
     classifier.confusion_matrix(scored).write.mode("overwrite").parquet(f"{out}/confusion_matrix")
+    # Test rows the indexers skipped, with the reason, for the run report.
+    dropped = test.join(scored.select(ID), ID, "left_anti").select(
+        ID, "country2", "currency2",
+        F.when(F.col("country2").isNull() | F.col("currency2").isNull(), "null_category")
+        .otherwise("unseen_category").alias("reason"))
+    dropped.write.mode("overwrite").parquet(f"{out}/dropped_test_rows")
     counts = train.groupBy("final_status").count().collect()
     majority = sorted(counts, key=lambda r: (-r["count"], r["final_status"]))[0]["final_status"]
     baseline = scored.select("final_status", F.lit(majority).cast("int").alias("prediction"))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pressoir.functions.text import strip
 from pressoir.operators import profiling
 from pressoir.sources import tables
 
@@ -100,6 +101,40 @@ FROM wine_production WHERE nv IS NOT NULL GROUP BY nv
 HAVING count(DISTINCT cru) + max(CASE WHEN cru IS NULL THEN 1 ELSE 0 END) > 1
 """
 
+def cru_name_variants(spark: SparkSession, base: str) -> DataFrame:
+    """Cru names that differ only by case or surrounding white space, across both wide tables.
+
+    One row per normalised name (lower-cased, trimmed) written in more than one way: the
+    spellings found (ascending by code point) and how many distinct wines use any of them.
+    """
+    crus = (tables.wine_production(spark, base).select("nv", "cru")
+            .unionByName(tables.wine_purchases(spark, base).select("nv", "cru"))
+            .where(F.col("cru").isNotNull()))
+    key = F.lower(strip(F.col("cru")))
+    per_key = crus.groupBy(key.alias("cru_key")).agg(
+        F.sort_array(F.collect_set("cru")).alias("spellings"),
+        F.countDistinct("nv").alias("wines"))
+    return per_key.where(F.size("spellings") > 1)
+
+
+def buyer_type_conflicts(spark: SparkSession, base: str) -> DataFrame:
+    """Buyers whose purchase rows carry more than one type value as stored (case and spacing
+    variants count as different), with the values and the number of rows of each buyer."""
+    rows = tables.wine_purchases(spark, base).where(F.col("nb").isNotNull())
+    per_buyer = rows.groupBy("nb").agg(
+        F.sort_array(F.collect_set("type")).alias("types"),
+        F.bool_or(F.col("type").isNull()).alias("has_null"),
+        F.count(F.lit(1)).alias("n_rows"))
+    return per_buyer.where(F.size("types") + F.col("has_null").cast("int") > 1)
+
+
+BUYER_TYPE_CONFLICTS_SQL = """
+SELECT nb, list_sort(list_distinct(list(type) FILTER (WHERE type IS NOT NULL))) AS types,
+       bool_or(type IS NULL) AS has_null, count(*) AS n_rows
+FROM wine_purchases WHERE nb IS NOT NULL GROUP BY nb
+HAVING count(DISTINCT type) + max(CASE WHEN type IS NULL THEN 1 ELSE 0 END) > 1
+"""
+
 # ---------------------------------------------------------------------------------------------
 # Keys and dependencies discovered from the rows
 

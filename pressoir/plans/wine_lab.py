@@ -382,3 +382,30 @@ FROM (SELECT DISTINCT * FROM wine_purchases
       WHERE nv IS NOT NULL AND nb IS NOT NULL AND dates IS NOT NULL AND qte IS NOT NULL)
 GROUP BY region, year(dates)
 """
+
+
+def harvest_yield_by_region(spark: SparkSession, base: str) -> DataFrame:
+    """Bottles harvested per producer region and vintage.
+
+    Each distinct harvest row ``(np, nv, qte)`` with a quantity counts once for every distinct
+    region recorded for its producer and every distinct vintage recorded for its wine, so a
+    producer whose region changed appears under both regions (the conflict stays visible).
+    """
+    prod = tables.wine_production(spark, base)
+    h = harvests(prod).where(F.col("qte").isNotNull())
+    regions = producers(prod).select("np", "region").distinct()
+    vintages = wines(prod).select("nv", "mill").distinct()
+    return (h.join(regions, "np").join(vintages, "nv").groupBy("region", "mill")
+            .agg(F.sum("qte").alias("bottles"), F.countDistinct("np").alias("producers"),
+                 F.countDistinct("nv").alias("wines")))
+
+
+HARVEST_YIELD_BY_REGION_SQL = f"""
+SELECT r.region, v.mill, CAST(sum(h.qte) AS BIGINT) AS bottles, count(DISTINCT h.np) AS producers,
+       count(DISTINCT h.nv) AS wines
+FROM ({BUILD_HARVESTS_SQL}) h
+JOIN (SELECT DISTINCT np, region FROM ({BUILD_PRODUCERS_SQL})) r ON r.np = h.np
+JOIN (SELECT DISTINCT nv, mill FROM ({BUILD_WINES_SQL})) v ON v.nv = h.nv
+WHERE h.qte IS NOT NULL
+GROUP BY r.region, v.mill
+"""
