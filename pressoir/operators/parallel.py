@@ -12,6 +12,9 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A large input scans as many splits and is left alone.  A small input stored as a single
     file or row group scans as one task; tokenising or parsing it would then run on one core,
     so its rows are redistributed first (a shuffle of that small input only).
+
+    Apply it to a scan (optionally projected or filtered), not to a plan with shuffles: the
+    partition count of a scan is known from its file splits without running anything.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:

@@ -47,11 +47,13 @@ def _advert_fields(page):
 
 
 def listing_pages(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_table(spark, base, "listing_pages")
+    return tables.read_spread(spark, base, "listing_pages",
+                              ["page_id", "url", "region", "page_no", "fetched_at", "html"])
 
 
 def advert_pages(spark: SparkSession, base: str) -> DataFrame:
-    return tables.read_table(spark, base, "advert_pages")
+    return tables.read_spread(spark, base, "advert_pages",
+                              ["page_id", "url", "region", "fetched_at", "html"])
 
 
 def links_of(pages: DataFrame) -> DataFrame:

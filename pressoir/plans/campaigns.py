@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pressoir.operators import classifier, features
-from pressoir.operators.parallel import spread
 from pressoir.session import run_dir
 from pressoir.sources import tables
 
@@ -31,7 +30,7 @@ TRAINING_SCHEMA = T.StructType([
 
 
 def _prepared(spark: SparkSession, base: str) -> DataFrame:
-    raw = spread(tables.read_table(spark, base, "campaigns"))
+    raw = tables.read_spread(spark, base, "campaigns")
     typed = raw.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in TRAINING_SCHEMA.fields])
     # Rows sharing a project id are identical copies.
     deduped = typed.dropDuplicates([ID])

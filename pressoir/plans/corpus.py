@@ -12,13 +12,12 @@ from pyspark.sql import functions as F
 
 from pressoir.functions import text as tx
 from pressoir.operators.ordering import top_k
-from pressoir.operators.parallel import spread
 from pressoir.sources import tables
 
 
 def documents(spark: SparkSession, base: str, cols: tuple = ("doc_id", "text", "lang")) -> DataFrame:
     """The documents table, spread over the cluster before tokenisation."""
-    return spread(tables.read_table(spark, base, "documents").select(*cols))
+    return tables.read_spread(spark, base, "documents", list(cols))
 
 
 def word_occurrences(docs: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def anchor_links_of(pages: DataFrame) -> DataFrame:
 
 def page_anchor_links(spark: SparkSession, base: str) -> DataFrame:
     """Every ``href`` of every ``a`` element of every stored page, in document order."""
-    return anchor_links_of(tables.read_table(spark, base, "pages"))
+    return anchor_links_of(tables.read_spread(spark, base, "pages", ["page_id", "html"]))
 
 
 # ---------------------------------------------------------------------------------------------
@@ -72,7 +72,7 @@ def discount_offers_of(pages: DataFrame) -> DataFrame:
 
 def discount_offers(spark: SparkSession, base: str) -> DataFrame:
     """Integer discount of every offer, with the brand taken from the code in the URL."""
-    return discount_offers_of(tables.read_table(spark, base, "offer_pages"))
+    return discount_offers_of(tables.read_spread(spark, base, "offer_pages", ["page_id", "url", "html"]))
 
 
 def best_discount_per_brand(spark: SparkSession, base: str) -> DataFrame:
@@ -102,7 +102,8 @@ def _repos(page):
 def repository_records(spark: SparkSession, base: str) -> DataFrame:
     """One row per listed repository: name, language (default 'unknown'), stars (default 0)."""
     schema = T.StructType([T.StructField("pos", T.IntegerType())] + strings("name_t", "lang_t", "stars_t").fields)
-    raw = flat_map_pages(tables.read_table(spark, base, "repo_pages"), _repos, schema, ["page_id"])
+    raw = flat_map_pages(tables.read_spread(spark, base, "repo_pages", ["page_id", "html"]), _repos, schema,
+                         ["page_id"])
     stars = F.replace(tx.strip(F.col("stars_t")), F.lit(","), F.lit("")).try_cast("bigint")
     return raw.select("page_id", "pos", tx.strip(F.col("name_t")).alias("name"),
                       F.coalesce(tx.strip(F.col("lang_t")), F.lit("unknown")).alias("language"),
@@ -148,8 +149,8 @@ def _quote(page):
 
 def quote_raw(spark: SparkSession, base: str) -> DataFrame:
     """One row per quote page with the raw texts of every field (parsed once)."""
-    return flat_map_pages(tables.read_table(spark, base, "quote_pages"), _quote, QUOTE_RAW,
-                          ["page_id", "url", "fetched_at"])
+    pages = tables.read_spread(spark, base, "quote_pages", ["page_id", "url", "fetched_at", "html"])
+    return flat_map_pages(pages, _quote, QUOTE_RAW, ["page_id", "url", "fetched_at"])
 
 
 def _change():

@@ -24,6 +24,14 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return scan_parquet(spark, table_path(base, name))
 
 
+def read_spread(spark: SparkSession, base: str, name: str, cols: list[str] | None = None) -> DataFrame:
+    """Read a table for CPU-heavy per-row work (parsing, tokenising): projected to ``cols`` and
+    spread over the cluster when it scans as fewer splits than there are cores."""
+    from pressoir.operators.parallel import spread
+    df = read_table(spark, base, name)
+    return spread(df.select(*cols) if cols else df)
+
+
 WINE_PRODUCTION_COLUMNS = ["nv", "cru", "degre", "mill", "qte", "np", "nom", "prenom", "region"]
 WINE_PURCHASES_COLUMNS = [
     "nv", "cru", "degre", "mill", "dates", "lieu", "qte", "nb", "nom", "prenom", "type", "region",
