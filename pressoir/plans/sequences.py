@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressoir.operators.ordering import global_position, positions_within
+from pressoir.operators import sequences as seqops
 from pressoir.plans import wine_lab
 from pressoir.sources import tables
 
@@ -23,9 +23,7 @@ def dated_lines(spark: SparkSession, base: str) -> DataFrame:
 
 def collapse_repeat_purchases(spark: SparkSession, base: str) -> DataFrame:
     """Each buyer's history with runs of consecutive lines of the same wine kept once."""
-    seq = positions_within(dated_lines(spark, base), ["nb"], HISTORY_ORDER, name="pos",
-                           previous=["nv"])
-    kept = seq.where(~F.col("has_prev") | (F.col("prev_nv") != F.col("nv")))
+    kept = seqops.collapse_repeats(dated_lines(spark, base), ["nb"], HISTORY_ORDER, "nv")
     return kept.select("nb", "pos", "dates", "nv")
 
 
@@ -46,11 +44,10 @@ def vintage_in_first_purchases(spark: SparkSession, base: str, v: int = 1980,
                                n: int = 4) -> DataFrame:
     """Per buyer, whether one of its first ``n`` dated lines is a wine of vintage ``v``."""
     purch = tables.wine_purchases(spark, base)
-    seq = positions_within(dated_lines(spark, base), ["nb"], HISTORY_ORDER, name="pos")
     vintage = (wine_lab.sold_wines(purch).where(F.col("mill") == v).select("nv").distinct()
-               .withColumn("_hit", F.lit(True)))
-    first = seq.where(F.col("pos") <= n).select("nb", "nv").join(vintage, "nv", "left")
-    return first.groupBy("nb").agg(F.coalesce(F.bool_or("_hit"), F.lit(False)).alias("hit"))
+               .withColumn("_vintage", F.lit(True)))
+    lines = dated_lines(spark, base).join(vintage, "nv", "left")
+    return seqops.occurs_in_first_n(lines, ["nb"], HISTORY_ORDER, F.col("_vintage"), n, "hit")
 
 
 VINTAGE_IN_FIRST_PURCHASES_SQL = f"""
@@ -62,11 +59,9 @@ FROM ({_HISTORY_SQL}) h WHERE h.pos <= 4 GROUP BY h.nb
 
 def buyers_by_last_purchase(spark: SparkSession, base: str) -> DataFrame:
     """Buyers ranked by the wine number of the last line of their history, ties by buyer."""
-    lines = dated_lines(spark, base)
-    last = lines.groupBy("nb").agg(
-        F.max_by("nv", F.struct(*HISTORY_ORDER)).alias("last_nv"))
-    return global_position(last, ["last_nv", "nb"], name="position").select(
-        "nb", "last_nv", "position")
+    ranked = seqops.order_by_last_value(dated_lines(spark, base), ["nb"], HISTORY_ORDER, "nv",
+                                        name="last_nv")
+    return ranked.select("nb", "last_nv", "position")
 
 
 BUYERS_BY_LAST_PURCHASE_SQL = f"""
@@ -79,11 +74,13 @@ def merge_event_feeds(spark: SparkSession, base: str) -> DataFrame:
     """Each user's click and view feeds merged into one time-ordered feed, repeats kept."""
     events = (tables.read_table(spark, base, "events")
               .select("event_id", "ts", "user_id", "event_type", "value", "props")
-              .where(F.col("user_id").isNotNull() & F.col("event_type").isin("click", "view")))
+              .where(F.col("user_id").isNotNull()))
+    clicks = events.where(F.col("event_type") == "click")
+    views = events.where(F.col("event_type") == "view")
     order = [F.col("ts").asc_nulls_last(), F.col("event_type").asc_nulls_first(),
              F.col("event_id").asc_nulls_first(), F.col("value").asc_nulls_first(),
              F.col("props").asc_nulls_first()]
-    seq = positions_within(events, ["user_id"], order, name="pos")
+    seq = seqops.merge_ordered(clicks, views, ["user_id"], order, pos="pos")
     return seq.select("user_id", "pos", "event_id", "event_type", "ts")
 
 

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressoir.operators import normalize, relational
-from pressoir.operators.ordering import global_position, top_k
+from pressoir.operators import sequences as seqops
+from pressoir.operators.ordering import top_k
 from pressoir.sources import tables
 
 # ---------------------------------------------------------------------------------------------
@@ -324,9 +325,9 @@ ORDER BY position LIMIT 10
 def crus_with_prefix_first(spark: SparkSession, base: str, p: str = "Clos") -> DataFrame:
     """Distinct crus, those starting with ``p`` first, each part in name order, numbered."""
     crus = relational.distinct_values(build_wines(spark, base), ["cru"], drop_null=True)
-    crus = crus.withColumn("has_prefix", F.col("cru").startswith(p))
-    return global_position(crus, [F.col("has_prefix").desc(), F.col("cru").asc()],
-                           name="position").select("cru", "has_prefix", "position")
+    ranked = seqops.priority_sort(crus, F.col("cru").startswith(p), [F.col("cru").asc()],
+                                  flag="has_prefix", position="position")
+    return ranked.select("cru", "has_prefix", "position")
 
 
 CRUS_WITH_PREFIX_FIRST_SQL = f"""
