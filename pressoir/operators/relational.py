@@ -61,12 +61,13 @@ def linked_only_to(entity: DataFrame, link: DataFrame, items: DataFrame, entity_
                    item_key: str, excluded: Column, cols: Sequence[str]) -> DataFrame:
     """Entities with at least one linked item and no linked item satisfying ``excluded``.
 
-    This is ``linked EXCEPT linked-to-excluded``, computed as one flag per entity (a partial
-    aggregation) instead of two joins and a set difference.
+    This is ``linked EXCEPT linked-to-excluded``, computed as one flag per item, then one per
+    entity (both partial aggregations), instead of two joins and a set difference.
     """
-    linked = link.join(items, item_key)
-    flags = linked.groupBy(entity_key).agg(
-        F.max(F.coalesce(excluded, F.lit(False)).cast("int")).alias("_excluded"))
+    per_item = items.groupBy(item_key).agg(
+        F.max(F.coalesce(excluded, F.lit(False)).cast("int")).alias("_item_excluded"))
+    linked = link.select(entity_key, item_key).join(per_item, item_key)
+    flags = linked.groupBy(entity_key).agg(F.max("_item_excluded").alias("_excluded"))
     keep = flags.where(F.col("_excluded") == 0).select(entity_key)
     return entity.join(keep, entity_key, "left_semi").select(*cols).distinct()
 
