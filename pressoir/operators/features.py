@@ -45,10 +45,10 @@ def tokens(df: DataFrame, id_col: str, text_col: str = "text", pattern: str = tx
 def without_stop_words(df: DataFrame, id_col: str, text_col: str = "text",
                        stop_words: Sequence[str] | None = None) -> DataFrame:
     """``(id, pos, token)`` with stop words (compared case-insensitively) removed, renumbered."""
-    stop = [w.lower() for w in (stop_words or english_stop_words())]
+    stop = sorted({w.lower() for w in (stop_words or english_stop_words())})
+    # Tokens are already lower-cased; the stop list becomes a hash-set membership test.
     t = tx.split_tokens(F.lower(F.col(text_col)), tx.NON_WORD_RUN)
-    stop_arr = F.array(*[F.lit(w) for w in stop])
-    kept = F.filter(t, lambda x: ~F.array_contains(stop_arr, F.lower(x)))
+    kept = F.filter(t, lambda x: ~x.isin(stop))
     return df.select(id_col, F.posexplode(kept).alias("p", "token")).select(
         id_col, (F.col("p") + 1).cast("int").alias("pos"), "token")
 
