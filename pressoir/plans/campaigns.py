@@ -190,10 +190,12 @@ def confusion_matrix(spark: SparkSession, base: str) -> DataFrame:
     return classifier.confusion_matrix(_stand_in(spark, base))
 
 
-def save_and_reload_model(spark: SparkSession, base: str, location: str | None = None) -> DataFrame:
-    """Save the tuned model (replacing an earlier copy), reload it and score with both."""
+def save_and_reload_model(spark: SparkSession, base: str) -> DataFrame:
+    """Save the tuned model, save it again over that copy (a later save replaces an earlier
+    one), reload it and score the test rows with both."""
     model = tuned(spark, base).model
-    path = location or f"{run_dir(spark, 'campaign-model')}/model"
+    path = f"{run_dir(spark, 'campaign-model')}/model"
+    model.write().save(path)
     model.write().overwrite().save(path)
     loaded = PipelineModel.load(path)
     _, test = _parts(spark, base)
@@ -208,21 +210,22 @@ def save_and_reload_model(spark: SparkSession, base: str, location: str | None =
 def train_campaign_classifier(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """The whole training job: split, tune, refit, save, score the test part and report.
 
-    Writes the model and the test confusion matrix under ``output`` (a new folder under the
-    shared folder by default) and returns one summary row.
+    Writes the model, the test confusion matrix and the dropped test rows under ``output``, a
+    folder that must not exist yet (a new folder under the shared folder by default), and
+    returns one summary row.
     """
     out = output or run_dir(spark, "campaign-training")
     train, test = _parts(spark, base)
     res = tuned(spark, base)
-    res.model.write().overwrite().save(f"{out}/model")
+    res.model.write().save(f"{out}/model")
     scored = classifier.score(res.model, test, ID).persist()
-    classifier.confusion_matrix(scored).write.mode("overwrite").parquet(f"{out}/confusion_matrix")
+    classifier.confusion_matrix(scored).write.parquet(f"{out}/confusion_matrix")
     # Test rows the indexers skipped, with the reason, for the run report.
     dropped = test.join(scored.select(ID), ID, "left_anti").select(
         ID, "country2", "currency2",
         F.when(F.col("country2").isNull() | F.col("currency2").isNull(), "null_category")
         .otherwise("unseen_category").alias("reason"))
-    dropped.write.mode("overwrite").parquet(f"{out}/dropped_test_rows")
+    dropped.write.parquet(f"{out}/dropped_test_rows")
     counts = train.groupBy("final_status").count().collect()
     majority = sorted(counts, key=lambda r: (-r["count"], r["final_status"]))[0]["final_status"]
     baseline = scored.select("final_status", F.lit(majority).cast("int").alias("prediction"))
