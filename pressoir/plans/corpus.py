@@ -39,11 +39,10 @@ def word_counts(spark: SparkSession, base: str) -> DataFrame:
 # DuckDB spells the same split with chr() for the six ASCII white-space characters.
 _WS = "'[' || chr(32) || chr(9) || chr(10) || chr(13) || chr(12) || chr(11) || ']+'"
 _TOKENS_SQL = f"""
-SELECT doc_id, lang, t.word, t.i
-FROM documents,
-     LATERAL (SELECT unnest(s) AS word, generate_subscripts(s, 1) AS i
-              FROM (SELECT list_filter(regexp_split_to_array(lower(text), {_WS}), lambda x: x <> '') AS s)) t
-WHERE text IS NOT NULL
+SELECT doc_id, lang, unnest(s) AS word, generate_subscripts(s, 1) AS i
+FROM (SELECT doc_id, lang,
+             list_filter(regexp_split_to_array(lower(text), {_WS}), lambda x: x <> '') AS s
+      FROM documents WHERE text IS NOT NULL)
 """
 WORD_COUNTS_SQL = f"SELECT word, count(*) AS n FROM ({_TOKENS_SQL}) GROUP BY word"
 

@@ -26,6 +26,7 @@ def rows(collected) -> list:
 def duckdb_rows(folder: str, sql: str) -> list:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
+    con.execute("SET memory_limit='8GB'")
     for f in os.listdir(folder):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{folder}/{f}')")
