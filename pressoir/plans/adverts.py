@@ -15,6 +15,7 @@ from pressoir.functions import html as H
 from pressoir.functions import text as tx
 from pressoir.operators.ordering import global_position
 from pressoir.operators.pages import flat_map_pages, strings
+from pressoir.session import run_dir
 from pressoir.sources import tables
 
 SITE_ROOT = "https://autos.example.test"
@@ -144,10 +145,10 @@ def adverts_by_price(spark: SparkSession, base: str) -> DataFrame:
     return ranked_by_price(latest_advert_per_url(spark, base))
 
 
-def crawl_adverts_to_table(spark: SparkSession, base: str, page_size: int = 16,
-                           site_root: str = SITE_ROOT) -> DataFrame:
-    """The whole crawl: result-page URLs, their advert links, the linked advert pages, one
-    latest record per URL, ranked by price."""
+def crawled_adverts(spark: SparkSession, base: str, page_size: int = 16,
+                    site_root: str = SITE_ROOT) -> DataFrame:
+    """Result-page URLs, their advert links, the linked advert pages, one latest record per
+    URL, ranked by price (lazy)."""
     listing = listing_pages(spark, base)
     wanted = pagination_of(listing, page_size).select("url")
     fetched = latest_fetch(listing.join(wanted, "url", "left_semi"), "url",
@@ -157,6 +158,16 @@ def crawl_adverts_to_table(spark: SparkSession, base: str, page_size: int = 16,
     return ranked_by_price(latest_records(records_of(pages)))
 
 
+def crawl_adverts_to_table(spark: SparkSession, base: str, output: str | None = None,
+                           page_size: int = 16, site_root: str = SITE_ROOT) -> DataFrame:
+    """The whole crawl, written as a table sorted by price rank to ``output`` (a new folder;
+    a new folder under the shared folder by default) and read back."""
+    path = output or f"{run_dir(spark, 'advert-table')}/adverts"
+    crawled_adverts(spark, base, page_size, site_root).orderBy("price_rank") \
+        .write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def version_texts(pages: DataFrame) -> DataFrame:
     def version(page):
         yield (H.first_text(H.parse(page), VERSION),)
