@@ -114,3 +114,32 @@ def test_offers_repositories_and_quotes(spark, tables_dir):
     assert rep[2][2:] == (None, None, None, None, None)
     labelled = sorted((r["label"], r["pos"], r["value"]) for r in scrapers.quote_labelled_values(spark, base).collect())
     assert labelled == [("dividend_yield", 1, "6.27"), ("dividend_yield", 2, "2.02"), ("shares_owned", 1, "45.87%")]
+
+
+def test_whole_crawl(spark, tmp_path):
+    root = "https://autos.example.test"
+    listing = "https://autos.example.test/listing?model=Z&page={}&region=R1"
+    t = dt.datetime(2024, 1, 1)
+    page = "<span class='numAnn'>3</span>{}"
+    link = "<a class='linkAd ann' href='/annonce-{}.html'>x</a>"
+    # Page size 2: three adverts need two result pages; page 2 is stored twice, the older
+    # fetch linking an advert that the newer one no longer lists.
+    listings = [(1, listing.format(1), "R1", 1, t, page.format(link.format(1) + link.format(2))),
+                (2, listing.format(2), "R1", 2, t, page.format(link.format(9))),
+                (3, listing.format(2), "R1", 2, t + dt.timedelta(days=1), page.format(link.format(3))),
+                (4, listing.format(3), "R1", 3, t, page.format(link.format(8)))]   # beyond the count
+    spark.createDataFrame(listings, "page_id long, url string, region string, page_no int, "
+                                    "fetched_at timestamp, html string").write.parquet(str(tmp_path / "listing_pages.parquet"))
+    price = "<strong class='sizeD'>{}</strong>"
+    ads = [(10, f"{root}/annonce-1.html", "R1", t, price.format("500 €")),
+           (11, f"{root}/annonce-1.html", "R2", t + dt.timedelta(hours=1), price.format("450 €")),
+           (12, f"{root}/annonce-2.html", "R1", t, "<p>no price</p>"),
+           (13, f"{root}/annonce-3.html", "R1", t, price.format("100 €")),
+           (14, f"{root}/annonce-8.html", "R1", t, price.format("1 €")),
+           (15, f"{root}/annonce-9.html", "R1", t, price.format("2 €"))]
+    spark.createDataFrame(ads, "page_id long, url string, region string, fetched_at timestamp, html string") \
+        .write.parquet(str(tmp_path / "advert_pages.parquet"))
+    out = adverts.crawl_adverts_to_table(spark, str(tmp_path), output=str(tmp_path / "out"), page_size=2)
+    got = [(r["price_rank"], r["url"][len(root):], r["region"], r["price"]) for r in out.orderBy("price_rank").collect()]
+    assert got == [(1, "/annonce-3.html", "R1", 100), (2, "/annonce-1.html", "R2", 450),
+                   (3, "/annonce-2.html", "R1", None)]

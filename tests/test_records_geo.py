@@ -65,3 +65,10 @@ def test_route_distances_and_statuses(spark, tables_dir):
     assert got[6] == ("ok", None) and got[7] == ("origin_not_found", None)
     months = {(r["month"], r["status"]): r["requests"] for r in geo.route_status_summary(spark, base).collect()}
     assert months[(dt.date(2024, 3, 1), "ok")] == 3
+
+
+def test_quarantine_and_usable_parts(spark, responses, tmp_path):
+    parts = records.write_validated(records.responses(spark, responses), str(tmp_path / "checked"))
+    ok = {r["response_id"] for r in spark.read.parquet(parts["ok"]).collect()}
+    bad = {r["response_id"]: r["verdict"] for r in spark.read.parquet(parts["quarantine"]).collect()}
+    assert ok == {1, 2, 6} and set(bad) == {3, 4, 5, 7} and bad[4] == "invalid_json"
