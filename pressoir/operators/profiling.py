@@ -26,14 +26,14 @@ def _q(name: str) -> str:
 
 
 def distinct_counts(df: DataFrame, column_sets: Iterable[Sequence[str]],
-                    batch: int = 256) -> dict[frozenset, int]:
+                    batch: int = 256, rows_are_distinct: bool = False) -> dict[frozenset, int]:
     """``d(X)`` for each column set (``frozenset`` of names); the empty set is allowed."""
     cols = list(df.columns)
     sets = list(dict.fromkeys(frozenset(s) for s in column_sets))
     out: dict[frozenset, int] = {}
     if not sets:
         return out
-    rows = df.distinct()
+    rows = df if rows_are_distinct else df.distinct()
     n = len(cols)
     for i in range(0, len(sets), batch):
         part = sets[i:i + batch]
@@ -84,16 +84,26 @@ def candidate_key_check(df: DataFrame, x: Sequence[str]) -> tuple[bool, int, boo
 
 
 class _LevelSearch:
-    """Level-wise distinct counts with superkey pruning."""
+    """Level-wise distinct counts with superkey pruning.
+
+    The table's distinct rows are computed once and cached for all the levels' jobs (``d`` only
+    depends on distinct rows); ``close`` releases them.
+    """
 
     def __init__(self, df: DataFrame):
-        self.df = df
+        self.df = df.distinct().persist()
         self.cols = list(df.columns)
         self.all = frozenset(self.cols)
         self.d: dict[frozenset, int] = {}
-        self.d_all = distinct_counts(df, [self.all])[self.all]
+        self.d_all = self.df.count()
         self.superkeys: list[frozenset] = []
 
+    def counts(self, sets) -> dict[frozenset, int]:
+        return distinct_counts(self.df, sets, rows_are_distinct=True)
+
+    def close(self) -> None:
+        self.df.unpersist()
+
     def contains_superkey(self, s: frozenset) -> bool:
         return any(k <= s for k in self.superkeys)
 
@@ -105,7 +115,7 @@ class _LevelSearch:
                 self.d[s] = self.d_all
             else:
                 todo.append(s)
-        self.d.update(distinct_counts(self.df, todo))
+        self.d.update(self.counts(todo))
         for s in todo:
             if self.d[s] == self.d_all:
                 self.superkeys.append(s)
@@ -122,8 +132,11 @@ def discover_dependencies(df: DataFrame, max_lhs: int = 3) -> list[tuple[list[st
     search = _LevelSearch(df)
     n = len(search.cols)
     top = min(max_lhs, n)
-    for size in range(1, min(top + 1, n) + 1):
-        search.level(size)
+    try:
+        for size in range(1, min(top + 1, n) + 1):
+            search.level(size)
+    finally:
+        search.close()
     out = []
     for size in range(1, top + 1):
         for c in combinations(search.cols, size):
@@ -139,10 +152,13 @@ def discover_superkeys(df: DataFrame, max_size: int = 3) -> list[tuple[list[str]
     search = _LevelSearch(df)
     n = len(search.cols)
     out = []
-    for size in range(1, min(max_size, n - 1) + 1):
-        for s in search.level(size):
-            if search.d[s] == search.d_all:
-                out.append((_sorted(s), size))
+    try:
+        for size in range(1, min(max_size, n - 1) + 1):
+            for s in search.level(size):
+                if search.d[s] == search.d_all:
+                    out.append((_sorted(s), size))
+    finally:
+        search.close()
     return out
 
 
@@ -157,23 +173,27 @@ def discover_keys(df: DataFrame) -> list[tuple[list[str], int]]:
     cols = search.cols
     n = len(cols)
     if n == 1:
+        search.close()
         return [(cols, 1)]
-    minus_one = {c: search.all - {c} for c in cols}
-    search.d.update(distinct_counts(search.df, minus_one.values()))
-    essential = frozenset(c for c, s in minus_one.items() if search.d[s] != search.d_all)
-    rest = [c for c in cols if c not in essential]
     keys: list[frozenset] = []
-    for extra in range(0 if essential else 1, len(rest) + 1):
-        sets = [essential | frozenset(c) for c in combinations(rest, extra)]
-        sets = [s for s in sets if len(s) < n]
-        todo = [s for s in sets if not search.contains_superkey(s)]
-        if not todo:
-            break
-        search.d.update(distinct_counts(search.df, [s for s in todo if s not in search.d]))
-        for s in todo:
-            if search.d[s] == search.d_all:
-                search.superkeys.append(s)
-                keys.append(s)
+    try:
+        minus_one = {c: search.all - {c} for c in cols}
+        search.d.update(search.counts(minus_one.values()))
+        essential = frozenset(c for c, s in minus_one.items() if search.d[s] != search.d_all)
+        rest = [c for c in cols if c not in essential]
+        for extra in range(0 if essential else 1, len(rest) + 1):
+            sets = [essential | frozenset(c) for c in combinations(rest, extra)]
+            sets = [s for s in sets if len(s) < n]
+            todo = [s for s in sets if not search.contains_superkey(s)]
+            if not todo:
+                break
+            search.d.update(search.counts([s for s in todo if s not in search.d]))
+            for s in todo:
+                if search.d[s] == search.d_all:
+                    search.superkeys.append(s)
+                    keys.append(s)
+    finally:
+        search.close()
     if not keys:
         keys = [search.all]
     ranked = sorted(keys, key=lambda k: (len(k), ",".join(_sorted(k))))
