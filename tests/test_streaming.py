@@ -1,4 +1,5 @@
-"""Streams that stop and restart keep exactly the batch answer."""
+"""Streams that stop and restart keep exactly the batch answer.  Pages and API responses here
+are made up for the test."""
 
 from __future__ import annotations
 
