@@ -203,3 +203,25 @@ def price_by_region_year(spark: SparkSession, base: str) -> DataFrame:
         F.avg("price").alias("avg_price"))
 
 
+
+
+def price_changes_of(records: DataFrame) -> DataFrame:
+    """Per URL with at least two different prices over its fetches: fetch count, distinct
+    prices, first and last fetch (ties by page id) with their prices, and the change."""
+    priced = records.where(F.col("price").isNotNull())
+    order = F.struct("fetched_at", "page_id")
+    per_url = priced.groupBy("url").agg(
+        F.count(F.lit(1)).alias("n_fetches"),
+        F.countDistinct("price").alias("n_prices"),
+        F.min_by(F.struct("fetched_at", "price"), order).alias("first"),
+        F.max_by(F.struct("fetched_at", "price"), order).alias("last"))
+    return per_url.where(F.col("n_prices") > 1).select(
+        "url", "n_fetches", "n_prices",
+        F.col("first.fetched_at").alias("first_fetched_at"), F.col("first.price").alias("first_price"),
+        F.col("last.fetched_at").alias("last_fetched_at"), F.col("last.price").alias("last_price"),
+        (F.col("last.price") - F.col("first.price")).alias("change"))
+
+
+def advert_price_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Adverts whose asking price changed between fetches of the same URL."""
+    return price_changes_of(records_of(advert_pages(spark, base)))

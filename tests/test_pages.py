@@ -143,3 +143,15 @@ def test_whole_crawl(spark, tmp_path):
     got = [(r["price_rank"], r["url"][len(root):], r["region"], r["price"]) for r in out.orderBy("price_rank").collect()]
     assert got == [(1, "/annonce-3.html", "R1", 100), (2, "/annonce-1.html", "R2", 450),
                    (3, "/annonce-2.html", "R1", None)]
+
+
+def test_price_changes(spark, tables_dir):
+    t = dt.datetime(2024, 1, 1)
+    rows = [{"page_id": pid, "url": f"https://autos.example.test/annonce-{u}.html", "region": "R",
+             "fetched_at": t + dt.timedelta(days=day), "html": f"<strong class='sizeD'>{price}</strong>"}
+            for pid, u, day, price in [(1, 1, 3, "900 €"), (2, 1, 1, "1 000 €"), (3, 1, 2, "n/a"),
+                                       (4, 2, 1, "500 €"), (5, 2, 2, "500 €"), (6, 3, 1, "70 €")]]
+    base = tables_dir(spark.createDataFrame(rows), "advert_pages")
+    got = [tuple(r) for r in adverts.advert_price_changes(spark, base).collect()]
+    assert got == [("https://autos.example.test/annonce-1.html", 2, 2, t + dt.timedelta(days=1), 1000,
+                    t + dt.timedelta(days=3), 900, -100)]
