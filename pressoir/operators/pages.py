@@ -14,10 +14,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from pressoir.session import ship_package
+
 
 def flat_map_pages(df: DataFrame, fn: Callable[[str | None], Iterable[tuple]],
                    out_schema: T.StructType, keep: Sequence[str], html_col: str = "html") -> DataFrame:
     """Apply ``fn(html) -> rows`` to every page; each output row is ``keep`` columns + ``fn`` row."""
+    ship_package(df.sparkSession)
     keep = list(keep)
     names = keep + [f.name for f in out_schema.fields]
     schema = T.StructType([df.schema[c] for c in keep] + list(out_schema.fields))

@@ -64,3 +64,31 @@ def ensure_local_dir(path: str) -> None:
     p = local_path(path)
     if "://" not in p:
         os.makedirs(p, exist_ok=True)
+
+
+_SHIPPED: set = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the executors' Python workers (once per application).
+
+    Python stages that call library functions (the page extractor) need ``pressoir`` on the
+    workers; the package is zipped on the driver and registered with ``addPyFile``, which
+    Spark copies to every executor.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    import zipfile
+
+    import pressoir
+    root = os.path.dirname(os.path.abspath(pressoir.__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="pressoir-py-"), "pressoir.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(root):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(sc.applicationId)
