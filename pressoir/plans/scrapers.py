@@ -198,3 +198,12 @@ def quote_report(spark: SparkSession, base: str) -> DataFrame:
         _number(tx.strip(F.col("estimate_t")), ",").alias("estimate"),
         _number(tx.strip(F.col("shares_t")), "%").alias("shares_owned_pct"),
         tx.strip(F.get(F.col("dividend_t"), 0)).try_cast("double").alias("dividend_yield"))
+
+
+def offer_depth_by_brand(spark: SparkSession, base: str, band: int = 10) -> DataFrame:
+    """Readable discounts per brand counted in bands of ``band`` points (0-9, 10-19, ...)."""
+    offers = discount_offers(spark, base).where(F.col("brand").isNotNull() & F.col("pct").isNotNull())
+    low = (F.floor(F.col("pct") / band) * band).cast("int")
+    return offers.groupBy("brand", low.alias("band_from")).agg(F.count(F.lit(1)).alias("offers")) \
+        .withColumn("band_to", (F.col("band_from") + band - 1).cast("int")) \
+        .select("brand", "band_from", "band_to", "offers")

@@ -155,3 +155,11 @@ def test_price_changes(spark, tables_dir):
     got = [tuple(r) for r in adverts.advert_price_changes(spark, base).collect()]
     assert got == [("https://autos.example.test/annonce-1.html", 2, 2, t + dt.timedelta(days=1), 1000,
                     t + dt.timedelta(days=3), 900, -100)]
+
+
+def test_offer_depth_bands(spark, tables_dir):
+    html = "".join(f"<div class='rouge'><span class='striped_price'>- {p}%</span></div>" for p in (5, 9, 10, 25))
+    base = tables_dir(spark.createDataFrame([(1, "https://shop.example.test/l?c=1700101", html)],
+                                            "page_id long, url string, html string"), "offer_pages")
+    got = sorted(tuple(r) for r in scrapers.offer_depth_by_brand(spark, base).collect())
+    assert got == [("aurix", 0, 9, 2), ("aurix", 10, 19, 1), ("aurix", 20, 29, 1)]

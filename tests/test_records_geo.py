@@ -72,3 +72,18 @@ def test_quarantine_and_usable_parts(spark, responses, tmp_path):
     ok = {r["response_id"] for r in spark.read.parquet(parts["ok"]).collect()}
     bad = {r["response_id"]: r["verdict"] for r in spark.read.parquet(parts["quarantine"]).collect()}
     assert ok == {1, 2, 6} and set(bad) == {3, 4, 5, 7} and bad[4] == "invalid_json"
+
+
+def test_reservations_by_author_uses_current_records(spark, tables_dir):
+    def body(recs):
+        return json.dumps({"records": [{"recordid": r, "fields": {"nombre_de_reservations": n, **(
+            {"auteur": a} if a else {})}, "record_timestamp": ts} for r, n, a, ts in recs]})
+    t = dt.datetime(2024, 1, 1)
+    rows = [(1, "library", t, 200, body([("r1", 10, "Ann", "2024-01-01T00:00:00+00:00"),
+                                         ("r2", 5, None, "2024-01-01T00:00:00+00:00")])),
+            (2, "library", t, 200, body([("r1", 30, "Ann", "2024-01-02T00:00:00+00:00"),
+                                         ("r3", 7, "Bob", "2024-01-01T00:00:00+00:00")]))]
+    base = tables_dir(spark.createDataFrame(rows, "response_id long, endpoint string, requested_at timestamp, "
+                                                  "status int, body string"), "api_responses")
+    got = {r["author"]: (r["reservations"], r["records"]) for r in records.reservations_by_author(spark, base).collect()}
+    assert got == {"Ann": (30, 1), "Bob": (7, 1), None: (5, 1)}
