@@ -22,12 +22,12 @@ from pressoir.session import ship_package
 SLICE_BYTES = 1 << 20
 
 
-def text_slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut ``batch`` into runs of rows whose ``column`` holds about ``SLICE_BYTES`` bytes."""
+def text_slices(batch: pa.RecordBatch, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut ``batch`` into runs of rows whose ``column`` holds about ``size`` bytes."""
     if not batch.num_rows:
         return
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes) // SLICE_BYTES
+    part = np.cumsum(sizes) // size
     cuts = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
     for a, b in zip(cuts[:-1], cuts[1:]):
         yield batch.slice(a, b - a)
@@ -74,7 +74,7 @@ def add_columns(df: DataFrame, compute: Callable[[pa.RecordBatch], dict], fields
 
 
 def make_rows(df: DataFrame, compute: Callable[[pa.RecordBatch], dict], fields: str,
-              text: str = "text") -> DataFrame:
+              text: str = "text", size: int = SLICE_BYTES) -> DataFrame:
     """A new table of the rows that ``compute`` returns, as columns, for each slice of ``df``."""
     ship_package(df.sparkSession)
     schema = T.StructType.fromDDL(fields)
@@ -82,7 +82,7 @@ def make_rows(df: DataFrame, compute: Callable[[pa.RecordBatch], dict], fields:
 
     def run(batches):
         for batch in batches:
-            for rows in text_slices(batch, text):
+            for rows in text_slices(batch, text, size):
                 made = compute(rows)
                 yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in arrow], schema=arrow)
 
