@@ -37,7 +37,7 @@ class Plan:
     """Places for pieces known by length and number; ``places`` holds rows of (length, first
     rank, first sequence, offset), each for consecutive ranks in consecutive sequences."""
 
-    def __init__(self, counts: dict[int, int], capacity: int, groups: int = 12, small: int = 8):
+    def __init__(self, counts: dict[int, int], capacity: int, groups: int = 12, small: int = 5):
         self.capacity, self.sequences = capacity, 0
         self.places: list[tuple[int, int, int, int]] = []
         self._left = {length: n for length, n in counts.items() if n}
