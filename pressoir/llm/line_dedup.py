@@ -109,7 +109,8 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, b
     runs = LineRuns(spark, folder)
     for i in reversed(range(len(cuts) + 1)):
         runs.add(lines.where(F.col("batch") == i))
-    drops = (lines.join(runs.shared(min_docs), "line").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+    runs.shared(min_docs).write.parquet(f"{folder}/shared")  # so that a frequent line's rows can be split over tasks
+    drops = (lines.join(spark.read.schema(RUN).parquet(f"{folder}/shared"), "line").where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
              .groupBy("doc_id").agg(F.collect_set("line").alias("_drops")))
 
     def compute(rows: pa.RecordBatch) -> dict:

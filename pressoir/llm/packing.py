@@ -29,7 +29,7 @@ from pressoir.session import run_dir
 from pressoir.sources.tables import read_table
 
 #: Ranks are given within parts of about so many pieces of one length.
-PART_ROWS = 50_000
+PART_ROWS = 1000
 _RANK_BITS = 44
 
 
