@@ -1,12 +1,12 @@
-"""Document fingerprints: Merkle trees over sections, paragraphs and groups of words.
+"""Document fingerprints: Merkle trees over sections and paragraphs.
 
-Blank lines part sections, line feeds part paragraphs, and a paragraph's leaves are groups of
-``LEAF_WORDS`` words.  Every node is the digest of its children, so equal roots mean equal texts,
-and two texts differ only below nodes that differ.
+Blank lines part sections and line feeds part paragraphs.  A paragraph's node is the digest of its
+text, a section's that of its paragraphs' nodes, and the root that of the sections' nodes, so equal
+roots mean equal texts.  Below a paragraph, every group of ``LEAF_WORDS`` words has a short digest.
 
-A fingerprint is a string: the root, a colon, and the first digits of all leaves, with a comma
-between paragraphs and a slash between sections.  ``likeness`` and ``changed_paragraphs`` compare
-stored fingerprints without the texts.  All of it is column expressions.
+A fingerprint is a string: the root, a colon, and the digests of all groups, with a comma between
+paragraphs and a slash between sections.  ``likeness`` and ``changed_paragraphs`` compare stored
+fingerprints without the texts.  All of it is column expressions.
 """
 
 from __future__ import annotations
@@ -22,27 +22,36 @@ LEAF_WORDS, LEAF_DIGITS = 4, 6
 _LEAF = rf"(?: *+[^ ]++ ?+){{1,{LEAF_WORDS}}}| ++"
 
 
-def add_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
-    """Add the fingerprint of the column ``text`` as ``name``.  NULL counts as empty."""
-    digests = lambda paragraph: F.transform(F.regexp_extract_all(paragraph, F.lit(_LEAF), F.lit(0)), lambda x: F.md5(x))
+def _sections(text: Column, of_paragraph) -> Column:
+    return F.transform(F.split(text, "\n\n"), lambda s: F.transform(F.split(s, "\n"), of_paragraph))
+
+
+def leaf_digests(text: Column) -> Column:
+    """Digests, as numbers, of all groups of words, by section and paragraph."""
+    return _sections(text, lambda p: F.transform(
+        F.regexp_extract_all(p, F.lit(_LEAF), F.lit(0)),
+        lambda x: F.xxhash64(x).bitwiseAND(16 ** LEAF_DIGITS - 1)))
+
+
+def fingerprint(text: Column, leaves: Column) -> Column:
+    """The fingerprint of ``text``, which isn't NULL, with its ``leaf_digests``."""
     node = lambda children: F.md5(F.concat_ws("", children))
-    tree = F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n"), lambda s: F.transform(F.split(s, "\n"), digests))
-    root = node(F.transform("_tree", lambda s: node(F.transform(s, node))))
-    short = lambda leaves: F.concat_ws("", F.transform(leaves, lambda x: F.substring(x, 1, LEAF_DIGITS)))
-    leaves = F.concat_ws("/", F.transform("_tree", lambda s: F.concat_ws(",", F.transform(s, short))))
-    return df.withColumn("_tree", tree).withColumn(name, F.concat(root, F.lit(":"), leaves)).drop("_tree")
+    root = node(F.transform(_sections(text, lambda p: F.md5(p)), node))
+    digits = lambda x: F.substring(F.hex(x + 16 ** LEAF_DIGITS), 2, LEAF_DIGITS)  # with leading zeros
+    spelt = F.transform(leaves, lambda s: F.concat_ws(",", F.transform(s, lambda p: F.concat_ws("", F.transform(p, digits)))))
+    return F.concat(root, F.lit(":"), F.concat_ws("/", spelt))
 
 
-def _leaves(fingerprint: str) -> Column:
-    digits = F.substring_index(fingerprint, ":", -1)
-    return F.array_distinct(F.regexp_extract_all(digits, F.lit(f"[0-9a-f]{{{LEAF_DIGITS}}}"), F.lit(0)))
+def shared_leaves(a: Column, b: Column) -> Column:
+    """Share of different leaves that two sets have in common (0 if both are empty)."""
+    return F.coalesce(F.size(F.array_intersect(a, b)) / F.nullif(F.greatest(F.size(a), F.size(b)), F.lit(0)), F.lit(0.0))
 
 
 def likeness(one: str, other: str) -> Column:
-    """Share of different leaves that two fingerprints have in common, from 0 to 1 (equal)."""
-    a, b = _leaves(one), _leaves(other)
-    return F.when(F.col(one) == F.col(other), 1.0).otherwise(F.coalesce(
-        F.size(F.array_intersect(a, b)) / F.nullif(F.greatest(F.size(a), F.size(b)), F.lit(0)), F.lit(0.0)))
+    """How alike two columns of fingerprints are, from 0 to 1 (equal texts)."""
+    a, b = (F.array_distinct(F.regexp_extract_all(F.substring_index(c, ":", -1), F.lit(f"[0-9A-F]{{{LEAF_DIGITS}}}"),
+                                                  F.lit(0))) for c in (one, other))
+    return F.when(F.col(one) == F.col(other), 1.0).otherwise(shared_leaves(a, b))
 
 
 def changed_paragraphs(one: str, other: str) -> Column:
@@ -93,12 +102,14 @@ def compare_edits(docs: DataFrame, chunks: int) -> DataFrame:
                       F.expr("substring(next_text, 1, int(length(text) div 2))"))
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     found = with_next_text(texts, chunks).withColumns({"edited": edited, "n_chars": n.cast("long")})
-    for text, name in (("text", "fingerprint"), ("edited", "edited_fingerprint"), ("next_text", "_next")):
-        found = add_fingerprint(found, text, name)
+    columns = ("text", "edited", "next_text")
+    found = found.withColumns({f"{c}_leaves": leaf_digests(F.col(c)) for c in columns})
+    found = found.withColumns({f"{c}_set": F.array_distinct(F.flatten(F.flatten(f"{c}_leaves"))) for c in columns})
+    alike = lambda c: F.when(F.col("text") == F.col(c), 1.0).otherwise(shared_leaves(F.col("text_set"), F.col(f"{c}_set")))
     return found.select("doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
-                        "fingerprint", "edited_fingerprint",
-                        likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
-                        likeness("fingerprint", "_next").alias("near_next"))
+                        fingerprint(F.col("text"), F.col("text_leaves")).alias("fingerprint"),
+                        fingerprint(F.col("edited"), F.col("edited_leaves")).alias("edited_fingerprint"),
+                        alike("edited").alias("near_edited"), alike("next_text").alias("near_next"))
 
 
 def document_fingerprints(spark: SparkSession, base: str) -> DataFrame:
