@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 
 from pressoir.functions import text as tx
 
-VOCAB_CAP = 1 << 18
-
 
 def english_stop_words() -> list[str]:
     """Spark ML's default English stop-word list."""
@@ -57,14 +55,10 @@ def term_counts(toks: DataFrame, id_col: str) -> DataFrame:
     return toks.groupBy(id_col, F.col("token").alias("term")).agg(F.count(F.lit(1)).alias("tf"))
 
 
-def vocabulary(counts: DataFrame, id_col: str, min_df: float, n_docs: int | None = None,
-               cap: int = VOCAB_CAP) -> DataFrame:
-    """Terms in at least ``min_df`` documents (a fraction of ``n_docs`` when below 1), at most
-    ``cap`` of them by total count."""
+def vocabulary(counts: DataFrame, min_df: float, n_docs: int) -> DataFrame:
+    """Terms in at least ``min_df`` documents (a fraction of ``n_docs`` when below 1)."""
     per_term = counts.groupBy("term").agg(F.count(F.lit(1)).alias("df"), F.sum("tf").alias("total"))
-    threshold = min_df if min_df >= 1 or n_docs is None else min_df * n_docs
-    vocab = per_term.where(F.col("df") >= threshold)
-    return vocab.orderBy(F.col("total").desc(), F.col("term").asc()).limit(cap)
+    return per_term.where(F.col("df") >= (min_df if min_df >= 1 else min_df * n_docs))
 
 
 def tf_idf(counts: DataFrame, vocab: DataFrame, n_docs: int, id_col: str) -> DataFrame:

@@ -4,19 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+#: Session setting: the number of partitions that scans for parsing and tokenising are dealt over.
+SCAN_PARTITIONS = "pressoir.scan.partitions"
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over ``min_partitions`` (default: the cluster's parallelism) when it
-    has fewer partitions; otherwise return it unchanged.
 
-    A large input scans as many splits and is left alone.  A small input stored as a single
-    file or row group scans as one task; tokenising or parsing it would then run on one core,
-    so its rows are redistributed first (a shuffle of that small input only).
+def spread(df: DataFrame) -> DataFrame:
+    """Deal ``df`` over as many partitions as the session setting ``SCAN_PARTITIONS`` asks for;
+    without the setting, leave it as it is.
 
-    Apply it to a scan (optionally projected or filtered), not to a plan with shuffles: the
-    partition count of a scan is known from its file splits without running anything.
+    It helps with tables stored as one large row group, which Spark reads in a single task.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    wanted = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(wanted)) if wanted else df

@@ -71,7 +71,7 @@ def remove_stop_words(spark: SparkSession, base: str) -> DataFrame:
 def _counts_and_vocab(spark: SparkSession, base: str, min_df: float):
     rows = training_rows(spark, base)
     counts = features.term_counts(features.without_stop_words(rows, ID), ID)
-    return rows, counts, features.vocabulary(counts, ID, min_df)
+    return rows, counts, features.vocabulary(counts, min_df, rows.count() if min_df < 1 else 0)
 
 
 def term_frequencies(spark: SparkSession, base: str, min_df: float = 55) -> DataFrame:

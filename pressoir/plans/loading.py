@@ -102,57 +102,46 @@ BUYER_STATE = T.StructType([
 ])
 
 
-def merge_buyers(state: DataFrame, rows: DataFrame) -> DataFrame:
-    """Upsert purchase rows into a buyers state: the latest date's attributes win (ties by the
-    greatest names and type, NULL lowest), dates take the maximum, row counts add up."""
-    batch = rows.select("nb", "nom", "prenom", "type", F.col("dates").alias("last_purchase_date"),
-                        F.lit(1).cast("long").alias("purchase_rows"))
-    both = state.unionByName(batch)
+def merge_buyers(states: DataFrame) -> DataFrame:
+    """Merge buyer states: the latest date's attributes win (ties by the greatest names and type,
+    NULL lowest), dates take the maximum, row counts add up."""
     order = F.struct("last_purchase_date", "nom", "prenom", "type")
-    return both.groupBy("nb").agg(
+    return states.groupBy("nb").agg(
         F.max_by(F.struct("nom", "prenom", "type"), order).alias("a"),
         F.max("last_purchase_date").alias("last_purchase_date"),
         F.sum("purchase_rows").alias("purchase_rows")).select(
         "nb", "a.nom", "a.prenom", "a.type", "last_purchase_date", "purchase_rows")
 
 
-def _committed(spark: SparkSession, log_path: str) -> list:
-    try:
-        return sorted((r["batch"], r["version"]) for r in spark.read.parquet(log_path).collect())
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e).lower():
-            return []
-        raise
-
-
-def upsert_buyers_table(spark: SparkSession, purchases: DataFrame, table_dir: str,
+def upsert_buyers_table(spark: SparkSession, purchases: DataFrame, table_dir: str, load: str = "all",
                         stop_after: int | None = None) -> DataFrame:
     """Merge purchase rows into the buyers table at ``table_dir``, one calendar year per batch.
 
-    Each merge writes a new version folder; only after it is complete is the (batch, version)
-    pair appended to the commit log, so a restart resumes from the last committed version and
-    never applies a batch twice.  The merged state is cut from the lineage by being written.
+    ``load`` names the delivery that the rows belong to.  Each batch is summarised per buyer and
+    kept under its delivery and year, and the table is the merge of all summaries, so deliveries
+    may come in any order.  A batch that comes again unchanged is skipped; one whose rows have
+    changed replaces its own earlier summary.
     """
-    rows = purchases.where(F.col("nb").isNotNull() & F.col("dates").isNotNull())
-    keyed = rows.withColumn("_batch", F.year("dates"))
-    batches = sorted(r["_batch"] for r in keyed.select("_batch").distinct().collect())
-    log = f"{table_dir}/_commits"
-    committed = _committed(spark, log)
-    done = {b for b, _ in committed}
-    state = (spark.read.schema(BUYER_STATE).parquet(f"{table_dir}/{committed[-1][1]}")
-             if committed else spark.createDataFrame([], BUYER_STATE))
-    applied = 0
-    for b in batches:
-        if b in done:
+    rows = purchases.where(F.col("nb").isNotNull() & F.col("dates").isNotNull()).select(
+        "nb", "nom", "prenom", "type", F.col("dates").alias("last_purchase_date"),
+        F.lit(1).cast("long").alias("purchase_rows"), F.year("dates").alias("year"))
+    log, applied = f"{table_dir}/_loads", 0
+    path = lambda batch, content: f"{table_dir}/summaries/{batch}/{content}"
+    for year, content in sorted(writes.checksums(rows, "year").items()):
+        batch = f"{load}-{year}"
+        if writes.logged(spark, log).get(batch) == content:
             continue
         if stop_after is not None and applied >= stop_after:
             break
-        version = f"v-{b}-{uuid.uuid4().hex[:8]}"
-        merge_buyers(state, keyed.where(F.col("_batch") == b)).write.parquet(f"{table_dir}/{version}")
-        spark.createDataFrame([(b, version)], "batch int, version string").write.mode("append").parquet(log)
-        state = spark.read.schema(BUYER_STATE).parquet(f"{table_dir}/{version}")
+        merge_buyers(rows.where(F.col("year") == year)).write.mode("overwrite").parquet(path(batch, content))
+        writes.log(spark, log, batch, content)
         applied += 1
-    return state
+    parts = [path(*entry) for entry in writes.logged(spark, log).items()]
+    if not parts:
+        return spark.createDataFrame([], BUYER_STATE)
+    table = f"{table_dir}/buyers-{uuid.uuid4().hex[:12]}"
+    merge_buyers(spark.read.schema(BUYER_STATE).parquet(*parts)).write.parquet(table)
+    return spark.read.schema(BUYER_STATE).parquet(table)
 
 
 def upsert_buyers(spark: SparkSession, base: str, table_dir: str | None = None) -> DataFrame:

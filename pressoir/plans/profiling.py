@@ -201,28 +201,32 @@ def discover_keys(spark: SparkSession, base: str, table: str = "wine_production"
                                  "columns array<string>, size int, position int")
 
 
-def normal_form_report(spark: SparkSession, base: str, max_lhs: int = 2) -> DataFrame:
-    """Per wide table: the keys found in its rows, and each minimal dependency ``X -> a`` with
-    ``X`` not a superkey and ``a`` not part of any key, which keeps the table out of third
-    normal form (the reason the lab splits it)."""
-    out = []
-    for name in ("wine_production", "wine_purchases"):
-        df = _table(spark, base, name)
-        keys = profiling.discover_keys(df)
-        prime = {c for k, _ in keys for c in k}
-        for k, _ in keys:
-            out.append((name, "key", k, []))
-        deps = profiling.discover_dependencies(df, max_lhs)
-        key_sets = [frozenset(k) for k, _ in keys]
-        found = {frozenset(lhs): set(det) for lhs, det in deps}
-        for lhs, det in deps:
-            x = frozenset(lhs)
-            if any(k <= x for k in key_sets):
-                continue
-            # Keep only a minimal left side for each determined column.
-            minimal = [a for a in det if a not in prime and not any(
-                a in found.get(x - {c}, set()) for c in x if len(x) > 1)]
-            if minimal:
-                out.append((name, "non_key_dependency", lhs, sorted(minimal)))
+def normal_form_rows(df: DataFrame) -> list[tuple[str, list[str], list[str]]]:
+    """``(kind, columns, determined)``: the keys found in the rows of ``df``, and each minimal
+    dependency ``X -> a`` with ``X`` not a superkey and ``a`` not part of any key.
+
+    Left sides of every size count; that of a column with one value throughout is empty.
+    """
+    keys = [frozenset(k) for k, _ in profiling.discover_keys(df)]
+    prime = frozenset().union(*keys)
+    out = [("key", sorted(k), []) for k in keys]
+    constant = {c for c, _ in profiling.attribute_closure(df, [])} - prime
+    if constant:
+        out.append(("non_key_dependency", [], sorted(constant)))
+    found = {frozenset(lhs): set(det) for lhs, det in profiling.discover_dependencies(df, len(df.columns))}
+    for x, det in found.items():
+        if any(k <= x for k in keys):
+            continue
+        minimal = {a for a in det - prime - constant if not any(a in found.get(x - {c}, ()) for c in x)}
+        if minimal:
+            out.append(("non_key_dependency", sorted(x), sorted(minimal)))
+    return out
+
+
+def normal_form_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per wide table, its keys and the dependencies that keep it out of third normal form (the
+    reason the lab splits it)."""
+    rows = [(name, *row) for name in ("wine_production", "wine_purchases")
+            for row in normal_form_rows(_table(spark, base, name))]
     return spark.createDataFrame(
-        out, "table_name string, kind string, columns array<string>, determined array<string>")
+        rows, "table_name string, kind string, columns array<string>, determined array<string>")

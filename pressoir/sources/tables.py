@@ -26,7 +26,7 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 def read_spread(spark: SparkSession, base: str, name: str, cols: list[str] | None = None) -> DataFrame:
     """Read a table for CPU-heavy per-row work (parsing, tokenising): projected to ``cols`` and
-    spread over the cluster when it scans as fewer splits than there are cores."""
+    spread over the partitions that the session asks for (``operators.parallel``)."""
     from pressoir.operators.parallel import spread
     df = read_table(spark, base, name)
     return spread(df.select(*cols) if cols else df)

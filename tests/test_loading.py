@@ -63,3 +63,33 @@ def test_monthly_append_resumes_and_rewrites_a_partial_month(spark, tmp_path):
     expected = purchases.where(F.col("nb").isNotNull() & F.col("nv").isNotNull() & F.col("dates").isNotNull()) \
         .select(*loading.PURCHASE_TABLE.fieldNames()).withColumn("purchase_month", F.trunc("dates", "month"))
     assert sorted(map(tuple, final.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def _days(spark, *rows):
+    return spark.createDataFrame([(1, 2, d, "here", q) for d, q in rows],
+                                 "nb long, nv long, dates string, lieu string, qte long").withColumn(
+        "dates", F.col("dates").cast("date"))
+
+
+def test_monthly_append_takes_new_and_changed_months(spark, tmp_path):
+    target = str(tmp_path / "grown")
+    first = [("2020-03-01", 1), ("2020-04-02", 2)]
+    for rows in (first, [*first, ("2020-01-05", 3), ("2020-05-06", 4)], [*first, ("2020-01-05", 3), ("2020-05-06", 4), ("2020-04-09", 5)]):
+        for _ in range(2):
+            table = loading.append_purchase_months(spark, _days(spark, *rows), target)
+            assert sorted((str(r.dates), r.qte) for r in table.collect()) == sorted(rows)
+
+
+def _buyers(spark, *rows):
+    return spark.createDataFrame([(1, n, None, "gros", d) for n, d in rows],
+                                 "nb long, nom string, prenom string, type string, dates string").withColumn(
+        "dates", F.col("dates").cast("date"))
+
+
+def test_buyer_deliveries_in_any_order(spark, tmp_path):
+    target = str(tmp_path / "buyers")
+    for load, row, name, count in (("b", ("new", "2020-06-01"), "new", 1), ("c", ("newer", "2020-07-01"), "newer", 2),
+                                   ("a", ("old", "2018-01-01"), "newer", 3)):
+        for _ in range(2):
+            state = loading.upsert_buyers_table(spark, _buyers(spark, row), target, load)
+            assert [(r.nom, r.purchase_rows) for r in state.collect()] == [(name, count)]

@@ -1,6 +1,8 @@
-"""Keys and dependencies found from rows, on Armstrong relations (tables in which exactly the
-stated dependencies hold): a row of zeros, then for each closed attribute set a row that is
-zero on that set and unique elsewhere."""
+"""Keys and dependencies found from rows, on small tables written by hand.
+
+What should be found is worked out from the rows themselves: a column set determines a column if no
+two rows agree on the set and differ in the column.
+"""
 
 from __future__ import annotations
 
@@ -9,73 +11,54 @@ from itertools import combinations
 import pytest
 
 from pressoir.operators import profiling
-
-
-def closure(attrs, fds, x):
-    c = set(x)
-    changed = True
-    while changed:
-        changed = False
-        for lhs, rhs in fds:
-            if set(lhs) <= c and not set(rhs) <= c:
-                c |= set(rhs)
-                changed = True
-    return frozenset(c)
-
-
-def armstrong(attrs, fds):
-    closed = {closure(attrs, fds, s) for k in range(len(attrs)) for s in combinations(attrs, k)}
-    closed.discard(frozenset(attrs))
-    rows = [tuple(0 for _ in attrs)]
-    for i, s in enumerate(sorted(closed, key=sorted), start=1):
-        rows.append(tuple(0 if a in s else i for a in attrs))
-    return rows
-
-
-CASES = [
-    (["A", "B", "C", "D"], [("AB", "C"), ("AD", "B"), ("B", "D")], [["A", "B"], ["A", "D"]], 5, 7),
-    (["CRU", "TYPE", "CLIENT", "REMISE"], [(["CRU"], ["TYPE"]), (["TYPE", "CLIENT"], ["REMISE"])],
-     [["CLIENT", "CRU"]], 3, 6),
-    (["N VEH", "TYPE", "COULEUR", "MARQUE", "PUISSANCE"],
-     [(["N VEH"], ["TYPE", "COULEUR"]), (["TYPE"], ["MARQUE", "PUISSANCE"])], [["N VEH"]], 15, 21),
-]
-
-
-def _frame(spark, attrs, fds):
-    schema = ", ".join(f"`{a}` int" for a in attrs)
-    return spark.createDataFrame(armstrong(attrs, fds), schema)
-
-
-@pytest.mark.parametrize("attrs,fds,keys,n_super,n_lhs", CASES)
-def test_keys_superkeys_and_dependencies(spark, attrs, fds, keys, n_super, n_lhs):
-    fds = [(list(l), list(r)) for l, r in fds]
-    df = _frame(spark, attrs, fds)
-    assert [k for k, _ in profiling.discover_keys(df)] == keys
-    assert len(profiling.discover_superkeys(df, max_size=len(attrs))) == n_super
-    deps = profiling.discover_dependencies(df, max_lhs=len(attrs))
-    assert len(deps) == n_lhs
-    for lhs, det in deps:
-        assert set(det) == closure(attrs, fds, lhs) - set(lhs)
-
-
-def test_closure_is_closed_and_candidate_keys_pass(spark):
-    attrs, fds = CASES[0][0], [(list(l), list(r)) for l, r in CASES[0][1]]
-    df = _frame(spark, attrs, fds)
-    c = [a for a, _ in profiling.attribute_closure(df, ["B"])]
-    assert set(c) == {"B", "D"}
-    assert set(a for a, _ in profiling.attribute_closure(df, c)) == set(c)
-    for key, _ in profiling.discover_keys(df):
-        assert profiling.candidate_key_check(df, key) == (True, 0, True)
-    assert profiling.candidate_key_check(df, ["A", "B", "C"])[2] is False
-
-
-def test_nulls_are_values_and_repeats_do_not_matter(spark):
-    df = spark.createDataFrame([(1, None), (1, None), (2, "x"), (None, "y")], "a int, b string")
-    assert profiling.superkey_check(df, ["a"]) == (3, 3, True)
-    assert [k for k, _ in profiling.discover_keys(df)] == [["a"], ["b"]]
-
-
-def test_no_proper_key_gives_the_full_set(spark):
-    df = spark.createDataFrame([(1, 1), (1, 2), (2, 1)], "a int, b int")
-    assert profiling.discover_keys(df) == [(["a", "b"], 2)]
-    assert profiling.discover_superkeys(df, 3) == []
+from pressoir.plans.profiling import normal_form_rows
+
+#: Cellar rows: a bottle's shelf fixes its room, and grower and year fix the label.
+BOTTLES = (["bottle", "shelf", "room", "grower", "year", "label"], [
+    (1, "s1", "north", "Ada", 1999, "red"), (2, "s1", "north", "Ada", 2001, "blue"), (3, "s2", "north", "Bo", 1999, "blue"),
+    (4, "s3", "south", "Bo", 2001, "red"), (5, "s3", "south", "Ada", 1999, "red"), (6, "s2", "north", "Bo", 1999, "blue")])
+#: Price depends on three columns together and on no two of them; the shop never changes.
+PRICES = (["visit", "size", "colour", "cork", "price", "shop"], [
+    (n, a, b, c, a + b + c if a + b + c < 2 else 9 + a * b * c, "x")
+    for n, (a, b, c) in enumerate([(0, 0, 0), (0, 0, 1), (0, 1, 0), (0, 1, 1), (1, 0, 0), (1, 0, 1), (1, 1, 0), (1, 1, 1)] * 2)])
+NULLS = (["a", "b"], [(1, None), (1, None), (2, "x"), (None, "y")])
+NO_KEY = (["a", "b"], [(1, 1), (1, 2), (2, 1)])
+TABLES = {"bottles": BOTTLES, "prices": PRICES, "nulls": NULLS, "no key": NO_KEY}
+
+
+def fixed_by(columns, rows, x):
+    """Columns outside ``x`` in which rows that agree on ``x`` never differ."""
+    at = [columns.index(c) for c in x]
+    pairs = [(r, s) for r, s in combinations(rows, 2) if all(r[i] == s[i] for i in at)]
+    return {c for i, c in enumerate(columns) if c not in x and all(r[i] == s[i] for r, s in pairs)}
+
+
+def column_sets(columns, sizes):
+    return [frozenset(c) for k in sizes for c in combinations(columns, k)]
+
+
+@pytest.mark.parametrize("name", TABLES)
+def test_found_sets_follow_from_the_rows(spark, name):
+    columns, rows = TABLES[name]
+    df = spark.createDataFrame(rows, columns)
+    fixes_all = [x for x in column_sets(columns, range(1, len(columns) + 1)) if len(fixed_by(columns, rows, x)) + len(x) == len(columns)]
+    keys = {x for x in fixes_all if not any(y < x for y in fixes_all)}
+    assert {frozenset(k) for k, _ in profiling.discover_keys(df)} == keys
+    proper = {x for x in fixes_all if len(x) < len(columns)}
+    assert {frozenset(k) for k, _ in profiling.discover_superkeys(df, len(columns))} == proper
+    found = {frozenset(x): set(det) for x, det in profiling.discover_dependencies(df, len(columns))}
+    assert found == {x: det for x in column_sets(columns, range(1, len(columns) + 1)) if (det := fixed_by(columns, rows, x))}
+    for key in keys:
+        assert profiling.candidate_key_check(df, sorted(key)) == (True, 0, True)
+
+
+def test_closure_of_a_column(spark):
+    df = spark.createDataFrame(BOTTLES[1], BOTTLES[0])
+    assert dict(profiling.attribute_closure(df, ["shelf"])) == {"shelf": True, "room": False}
+
+
+def test_report_finds_wide_and_empty_left_sides(spark):
+    found = normal_form_rows(spark.createDataFrame(PRICES[1], PRICES[0]))
+    assert ("key", ["visit"], []) in found
+    assert ("non_key_dependency", [], ["shop"]) in found
+    assert ("non_key_dependency", ["colour", "cork", "size"], ["price"]) in found
