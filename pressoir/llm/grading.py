@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressoir.llm.batches import add_columns, text_bytes
+from pressoir.llm.batches import add_columns, text_bytes, text_slices
 from pressoir.llm.training import BUCKETS, descend, held_out, labelled_sample, sigmoid
 from pressoir.llm.words import find_words, hash_ranges, mix
 from pressoir.sources.tables import read_table
@@ -52,7 +52,9 @@ def fit(texts: pa.Array, grades: np.ndarray, steps: int = 80, decay: float = 1e-
 
     Thresholds are the first plus positive distances, so they stay in order.
     """
-    features, text, counts = text_features(texts)
+    parts = [text_features(rows.column(0)) for rows in text_slices(pa.record_batch([texts], ["text"]), "text")]
+    features, counts = np.concatenate([p[0] for p in parts], 1), np.concatenate([p[2] for p in parts])
+    text = np.repeat(np.arange(len(counts)), counts)
     per_word = 1 / np.maximum(counts, 1)[text]
     places, entries = np.unique(features, return_inverse=True)
     entries = entries.reshape(features.shape)
@@ -85,7 +87,7 @@ def grade_documents(docs: DataFrame, ratings: DataFrame, wanted: int = 1, most:
     """``docs`` with ``held_out``, ``expected_grade``, ``tail_probability`` (of at least grade
     ``wanted``) and ``kept`` (where that is one half or more).
 
-    Learns from at most ``most`` documents of each grade (``doc_id``, ``grade`` from 0) that aren't
+    Learns from about ``most`` documents of each grade (``doc_id``, ``grade`` from 0) that aren't
     held out.  NULL and wordless texts have score 0.  If all ratings are the lowest grade, or there are
     none, nothing is kept.  Columns with the names of results are replaced.
     """

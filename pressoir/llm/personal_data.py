@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pressoir.llm.batches import add_columns
 from pressoir.llm.span_tagger import STEP, Tagger, classify, windows
+from pressoir.llm.training import by_hash
 from pressoir.sources.tables import read_table
 
 KINDS = ["email", "ip", "card", "phone"]
@@ -98,12 +99,12 @@ def find_personal_data(docs: DataFrame, most: int = 3000) -> DataFrame:
     """``docs`` with the number of regular spans of each kind (``n_email`` ...), ``base_spans`` and
     ``spans``: the regular ones, and these with the model's, as ``kind:start:end`` in code points.
 
-    The model learns from at most ``most`` texts that hold a digit or an @.  Its spans never overlap
+    The model learns from about ``most`` of the texts that hold a digit or an @.  Its spans never overlap
     regular ones.  NULL texts are empty.  Columns with the names of results are replaced.
     """
-    some = docs.select("text").where(F.col("text").rlike("[0-9@]"))
-    sample = some.orderBy(F.xxhash64("text"), "text").limit(most).toPandas()["text"].tolist()
-    shared = docs.sparkSession.sparkContext.broadcast(train_tagger(sample))  # some thousand weights
+    some = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]"))
+    sample = some.where(by_hash(F.lit(most / max(some.count(), 1)), "doc_id", "text")).toPandas()
+    shared = docs.sparkSession.sparkContext.broadcast(train_tagger(sorted(sample["text"])))  # some thousand weights
 
     def compute(rows: pa.RecordBatch) -> dict:
         texts = [t or "" for t in rows.column("text").to_pylist()]

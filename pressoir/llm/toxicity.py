@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pressoir.llm.batches import add_columns, text_bytes
+from pressoir.llm.batches import add_columns, text_bytes, text_slices
 from pressoir.llm.training import BUCKETS, descend, held_out, labelled_sample, sigmoid
 from pressoir.llm.words import find_words, hash_ranges, mix
 from pressoir.sources.tables import read_table
@@ -68,19 +68,28 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 100, rare: float = 0.5
     Words can only add to toxicity, and each weight costs as much as ``rare`` toxic texts explain,
     so that only features that many toxic texts share get one.
     """
-    found = Sentences(texts)
-    pairs = np.unique(found.features.astype(np.int64) * len(labels) + found.text[found.of_word])
-    common = np.bincount(pairs[labels[pairs % len(labels)] == 1] // len(labels), minlength=BUCKETS) > rare
-    used = common[found.features]
-    sentence = np.broadcast_to(found.of_word, used.shape)[used]
-    places, entries = np.unique(found.features[used], return_inverse=True)
-    toxic = labels[found.text] == 1
-    share = np.where(labels == 1, 0.5 / max(labels.sum(), 1), 0.5 / max((labels == 0).sum(), 1))[found.text]
+    parts = [Sentences(rows.column(0)) for rows in text_slices(pa.record_batch([texts], ["text"]), "text")]
+    text_at = np.cumsum([0, *(len(p.offsets) - 1 for p in parts)])
+    sentence_at = np.cumsum([0, *(len(p.text) for p in parts)])
+    text = np.concatenate([p.text + n for p, n in zip(parts, text_at)])
+    sentence = np.concatenate([p.of_word + n for p, n in zip(parts, sentence_at)]).astype(np.int32)
+    features = np.concatenate([p.features for p in parts], 1)
+    del parts
+    # Only what toxic texts hold can get a weight.
+    common = np.zeros(BUCKETS, bool)
+    common[features[:, labels[text[sentence]] == 1]] = True
+    used = common[features]
+    sentence = np.broadcast_to(sentence, used.shape)[used]
+    places, entries = np.unique(features[used], return_inverse=True)
+    entries = entries.astype(np.int32)
+    del features, used
+    toxic = labels[text] == 1
+    share = np.where(labels == 1, 0.5 / max(labels.sum(), 1), 0.5 / max((labels == 0).sum(), 1))[text]
     cost = np.append(np.full(len(places), rare * 0.5 / max(labels.sum(), 1)), 0)
 
     def gradient(w: np.ndarray) -> np.ndarray:
-        scores = w[-1] + np.bincount(sentence, w[entries], len(found.text))
-        none = np.exp(found.of_texts(scores))[found.text]
+        scores = w[-1] + np.bincount(sentence, w[entries], len(text))
+        none = np.exp(np.bincount(text, -np.logaddexp(0, scores), len(labels)))[text]
         slope = sigmoid(scores) * np.where(toxic, -none / np.maximum(1 - none, 1e-9), 1.0) * share
         return np.append(np.bincount(entries, slope[sentence], len(places)), slope.sum()) + cost
 
@@ -90,11 +99,11 @@ def fit(texts: pa.Array, labels: np.ndarray, steps: int = 100, rare: float = 0.5
     return weights
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = 2000) -> DataFrame:
+def score_toxicity(docs: DataFrame, labels: DataFrame, most: int = 1500) -> DataFrame:
     """``docs`` with ``held_out``, ``score`` (0 to 1), ``predicted`` (1 from 0.7 on) and
     ``toxic_sentences``, those with a probability of at least one half.
 
-    Learns from at most ``most`` documents of each label (``doc_id``, ``toxic``) that aren't held out.
+    Learns from about ``most`` documents of each label (``doc_id``, ``toxic``) that aren't held out.
     NULL and wordless texts score 0; without labels of both kinds all texts do.  Columns with the
     names of results are replaced; repeated rows are scored alike.
     """

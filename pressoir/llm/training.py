@@ -18,15 +18,22 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
 
 
+def by_hash(share: Column, *key: str) -> Column:
+    """Whether a row belongs to a fixed ``share`` of all rows, by a hash of its ``key``.  A sample
+    chosen so needs no sorting, and no task sends more than its part of it."""
+    return F.pmod(F.xxhash64(*key), F.lit(1 << 30)) < share * (1 << 30)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: Column, most: int) -> pd.DataFrame:
-    """``text`` and ``label`` of labelled documents that aren't held out: at most ``most`` of each
-    label, chosen by a hash of the id.  An id with several rows gives each of its texts and its
-    largest label."""
+    """``text`` and ``label`` of labelled documents that aren't held out: about ``most`` of each
+    label, or all if there are fewer, chosen by a hash of the id.  An id with several rows gives
+    each of its texts and its largest label."""
     known = (labels.select(F.col("doc_id").alias("_id"), label.alias("label")).where("label IS NOT NULL")
              .groupBy("_id").agg(F.max("label").alias("label")).where(~held_out(F.col("_id"))))
-    chosen = known.limit(0)
-    for value, in known.select("label").distinct().collect():  # a label has few values
-        chosen = chosen.union(known.where(F.col("label") == value).orderBy(F.xxhash64("_id"), "_id").limit(most))
+    share = F.lit(0.0)
+    for value, n in known.groupBy("label").count().collect():  # a label has few values
+        share = F.when(F.col("label") == value, most / n).otherwise(share)
+    chosen = known.where(by_hash(share, "_id"))
     found = docs.join(chosen, docs["doc_id"] == chosen["_id"]).where("text IS NOT NULL")
     return found.select("_id", "text", "label").toPandas().sort_values(["_id", "text"], ignore_index=True)
 
