@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 #: Session setting: the number of partitions that scans for parsing and tokenising are dealt over.
-SCAN_PARTITIONS = "pressoir.scan.partitions"
+SCAN_PARTITIONS = "spark.pressoir.scan.partitions"
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -213,13 +213,8 @@ def normal_form_rows(df: DataFrame) -> list[tuple[str, list[str], list[str]]]:
     constant = {c for c, _ in profiling.attribute_closure(df, [])} - prime
     if constant:
         out.append(("non_key_dependency", [], sorted(constant)))
-    found = {frozenset(lhs): set(det) for lhs, det in profiling.discover_dependencies(df, len(df.columns))}
-    for x, det in found.items():
-        if any(k <= x for k in keys):
-            continue
-        minimal = {a for a in det - prime - constant if not any(a in found.get(x - {c}, ()) for c in x)}
-        if minimal:
-            out.append(("non_key_dependency", sorted(x), sorted(minimal)))
+    found = profiling.minimal_dependencies(df, set(df.columns) - prime - constant, keys)
+    out += [("non_key_dependency", sorted(x), sorted(det)) for x, det in found.items()]
     return out
 
 

@@ -23,7 +23,7 @@ def local_session(cores: int = 8, app: str = "pressoir") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.driver.memory", "8g")
-        .config("pressoir.scan.partitions", str(cores))
+        .config("spark.pressoir.scan.partitions", str(cores))
     )
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
