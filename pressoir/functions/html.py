@@ -79,6 +79,10 @@ class _Builder(HTMLParser):
         self.root = Node("#document")
         self.stack = [self.root]
 
+    def parse_marked_section(self, i, report=1):
+        # ``<![...>`` means nothing in a page; browsers read it as a comment.
+        return self.parse_bogus_comment(i, report)
+
     def _close_to(self, tag: str, scope: frozenset = frozenset()) -> None:
         for i in range(len(self.stack) - 1, 0, -1):
             t = self.stack[i].tag
@@ -101,7 +105,8 @@ class _Builder(HTMLParser):
         if tag in CLOSES_P:
             self._close_to("p", frozenset(("button", "table", "td", "th")))
         parent = self.stack[-1]
-        node = Node(tag, {k: (v if v is not None else "") for k, v in attrs}, [], parent)
+        # Of a repeated attribute the first counts.
+        node = Node(tag, {k: (v if v is not None else "") for k, v in reversed(attrs)}, [], parent)
         parent.children.append(node)
         if tag not in VOID:
             self.stack.append(node)
@@ -121,14 +126,11 @@ class _Builder(HTMLParser):
 
 
 def parse(html: str | None) -> Node:
-    """Parse a page into a tree; ``None`` or unparsable input gives an empty document."""
+    """Parse a page into a tree; ``None`` gives an empty document."""
     b = _Builder()
     if html:
-        try:
-            b.feed(html)
-            b.close()
-        except Exception:  # a broken page yields what was parsed so far
-            pass
+        b.feed(html)
+        b.close()
     return b.root
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pressoir.functions import text as tx
@@ -40,14 +40,17 @@ def tokens(df: DataFrame, id_col: str, text_col: str = "text", pattern: str = tx
         id_col, (F.col("p") + 1).cast("int").alias("pos"), "token")
 
 
+def kept_terms(text_col: str, stop_words: Sequence[str] | None = None) -> Column:
+    """The lower-cased tokens of a text without stop words, as an array."""
+    stop = sorted({w.lower() for w in (stop_words or english_stop_words())})
+    # Tokens are already lower-cased; the stop list becomes a hash-set membership test.
+    return F.filter(tx.split_tokens(F.lower(F.col(text_col)), tx.NON_WORD_RUN), lambda x: ~x.isin(stop))
+
+
 def without_stop_words(df: DataFrame, id_col: str, text_col: str = "text",
                        stop_words: Sequence[str] | None = None) -> DataFrame:
     """``(id, pos, token)`` with stop words (compared case-insensitively) removed, renumbered."""
-    stop = sorted({w.lower() for w in (stop_words or english_stop_words())})
-    # Tokens are already lower-cased; the stop list becomes a hash-set membership test.
-    t = tx.split_tokens(F.lower(F.col(text_col)), tx.NON_WORD_RUN)
-    kept = F.filter(t, lambda x: ~x.isin(stop))
-    return df.select(id_col, F.posexplode(kept).alias("p", "token")).select(
+    return df.select(id_col, F.posexplode(kept_terms(text_col, stop_words)).alias("p", "token")).select(
         id_col, (F.col("p") + 1).cast("int").alias("pos"), "token")
 
 

@@ -18,7 +18,8 @@ _PID = "_ord_pid"
 _LOCAL = "_ord_local"
 
 
-def _columns(order: Sequence[Column | str]) -> list[Column]:
+def order_columns(order: Sequence[Column | str]) -> list[Column]:
+    """Sort columns; plain names sort ascending with NULLs first."""
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
 
 
@@ -31,7 +32,7 @@ def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "p
     The sorted, locally numbered rows are checkpointed to the shared folder so that the row
     counts and the numbered rows come from one evaluation of the sort.
     """
-    cols = _columns(order)
+    cols = order_columns(order)
     sorted_df = (
         df.repartitionByRange(*cols)
         .sortWithinPartitions(*cols)
@@ -91,6 +92,6 @@ def positions_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column | str], name: str = "rank") -> DataFrame:
     """The first ``k`` rows in ``order`` with their rank 1..k (a bounded top-k, no full sort)."""
-    cols = _columns(order)
+    cols = order_columns(order)
     head = df.orderBy(*cols).limit(k)
     return head.withColumn(name, F.row_number().over(Window.orderBy(*cols)))

@@ -19,7 +19,10 @@ from pressoir.session import ship_package
 
 def flat_map_pages(df: DataFrame, fn: Callable[[str | None], Iterable[tuple]],
                    out_schema: T.StructType, keep: Sequence[str], html_col: str = "html") -> DataFrame:
-    """Apply ``fn(html) -> rows`` to every page; each output row is ``keep`` columns + ``fn`` row."""
+    """Apply ``fn(html) -> rows`` to every page; each output row is ``keep`` columns + ``fn`` row.
+
+    A page that ``fn`` fails on ends the job with an error that names the page.
+    """
     ship_package(df.sparkSession)
     keep = list(keep)
     names = keep + [f.name for f in out_schema.fields]
@@ -31,8 +34,10 @@ def flat_map_pages(df: DataFrame, fn: Callable[[str | None], Iterable[tuple]],
             rows = []
             for i, page in enumerate(pdf[html_col].tolist()):
                 prefix = tuple(col[i] for col in kept)
-                for r in fn(page):
-                    rows.append(prefix + tuple(r))
+                try:
+                    rows += [prefix + tuple(r) for r in fn(page)]
+                except Exception as e:
+                    raise ValueError(f"cannot read the page with {dict(zip(keep, prefix))}") from e
             out = pd.DataFrame.from_records(rows, columns=names)
             if rows:
                 yield out

@@ -57,10 +57,6 @@ def distinct_counts(df: DataFrame, column_sets: Iterable[Sequence[str]],
     return out
 
 
-def row_count_distinct(df: DataFrame) -> int:
-    return df.distinct().count()
-
-
 def attribute_closure(df: DataFrame, x: Sequence[str]) -> list[tuple[str, bool]]:
     """Columns determined by ``x`` in the data, ``x`` included, with an in-input flag."""
     cols = list(df.columns)

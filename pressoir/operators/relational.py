@@ -98,14 +98,6 @@ def groups_with_count_over(df: DataFrame, key: str, counted: str, n: int,
             .groupBy(key).agg(F.count(F.lit(1)).alias(name)).where(F.col(name) > n))
 
 
-def groups_covering_values(df: DataFrame, group: str, col: str, values: Sequence) -> DataFrame:
-    """Groups in which every one of ``values`` occurs in ``col``."""
-    wanted = list(dict.fromkeys(values))
-    return (df.where(F.col(col).isin(wanted)).select(group, col).distinct()
-            .groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") == len(wanted)).select(group))
-
-
 def capped_counts(df: DataFrame, by: Sequence[str], cap: int = 9,
                   count_name: str = "n", label_name: str = "label") -> DataFrame:
     """Row counts per group, with a label that reads ``many`` above ``cap``."""

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pressoir.operators.ordering import global_position, positions_within
+from pressoir.operators.ordering import global_position, order_columns, positions_within
 
 
 def collapse_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
@@ -26,8 +26,10 @@ def collapse_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[Column
 def occurs_in_first_n(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                       cond: Column, n: int = 4, name: str = "hit") -> DataFrame:
     """Per sequence, whether ``cond`` holds for one of its first ``n`` rows (short sequences are
-    judged on the rows they have)."""
-    seq = positions_within(df.withColumn("_cond", F.coalesce(cond, F.lit(False))), keys, order, name="_pos")
+    judged on the rows they have).  Spark keeps ``n`` rows of a sequence on each task before it
+    shuffles them, so long sequences cost no more than short ones."""
+    first = Window.partitionBy(*keys).orderBy(*order_columns(order))
+    seq = df.withColumn("_cond", F.coalesce(cond, F.lit(False))).withColumn("_pos", F.row_number().over(first))
     return seq.where(F.col("_pos") <= n).groupBy(*keys).agg(F.bool_or("_cond").alias(name))
 
 

@@ -52,16 +52,31 @@ def listing_pages(spark: SparkSession, base: str) -> DataFrame:
                               ["page_id", "url", "region", "page_no", "fetched_at", "html"])
 
 
+def recrawl_pages(spark: SparkSession, base: str) -> DataFrame:
+    return tables.read_spread(spark, base, "recrawl_pages",
+                              ["page_id", "url", "region", "page_no", "fetched_at", "html"])
+
+
 def advert_pages(spark: SparkSession, base: str) -> DataFrame:
     return tables.read_spread(spark, base, "advert_pages",
                               ["page_id", "url", "region", "fetched_at", "html"])
 
 
-def links_of(pages: DataFrame) -> DataFrame:
+def stored_result_pages(spark: SparkSession, base: str) -> DataFrame:
+    """The result pages of both crawls."""
+    return listing_pages(spark, base).unionByName(recrawl_pages(spark, base))
+
+
+def links_of(pages: DataFrame, keep: str = "page_id") -> DataFrame:
     """``(page_id, pos, href)`` of every advert link, in page order."""
     schema = T.StructType([T.StructField("pos", T.IntegerType()),
                            T.StructField("href", T.StringType())])
-    return flat_map_pages(pages, _links, schema, ["page_id"])
+    return flat_map_pages(pages, _links, schema, [keep])
+
+
+def linked_urls(pages: DataFrame, keep: str, site_root: str = SITE_ROOT) -> DataFrame:
+    """Distinct absolute advert URLs per value of the page column ``keep``."""
+    return links_of(pages, keep).select(keep, F.concat(F.lit(site_root), "href").alias("url")).distinct()
 
 
 def listing_links(spark: SparkSession, base: str) -> DataFrame:
@@ -81,9 +96,10 @@ def latest_fetch(df: DataFrame, key: str, cols: list[str]) -> DataFrame:
 
 
 def pagination_of(listing: DataFrame, page_size: int = 16) -> DataFrame:
-    first = latest_fetch(listing.where(F.col("page_no") == 1), "url",
-                         ["page_id", "region", "fetched_at", "html"])
-    counted = flat_map_pages(first, _count, strings("count_text"), ["url", "region"])
+    # Read the count first, so that no page text is shuffled to find the latest fetch.
+    counts = flat_map_pages(listing.where(F.col("page_no") == 1), _count, strings("count_text"),
+                            ["page_id", "url", "region", "fetched_at"])
+    counted = latest_fetch(counts, "url", ["region", "count_text"])
     n = tx.strip(F.col("count_text")).try_cast("int")
     pages = F.when(n > 0, F.ceil(n / F.lit(page_size)).cast("int"))
     exploded = counted.select("url", "region", pages.alias("pages")).where(F.col("pages") >= 1) \
@@ -98,8 +114,8 @@ def pagination_urls(spark: SparkSession, base: str, page_size: int = 16) -> Data
     return pagination_of(listing_pages(spark, base), page_size)
 
 
-def records_of(pages: DataFrame) -> DataFrame:
-    """Typed advert records: seller, year, km, price and phone."""
+def records_of(pages: DataFrame, *raw_fields: str) -> DataFrame:
+    """Typed advert records: seller, year, km, price and phone, and ``raw_fields`` as on the page."""
     raw = flat_map_pages(pages, _advert_fields,
                          strings("seller_t", "year_t", "km_t", "price_t", "phone_t", "version_t"),
                          ["page_id", "url", "region", "fetched_at"])
@@ -114,7 +130,7 @@ def records_of(pages: DataFrame) -> DataFrame:
         tx.strip(F.col("year_t")).try_cast("int").alias("year"),
         tx.digits_only(F.col("km_t")).try_cast("bigint").alias("km"),
         tx.digits_only(F.col("price_t")).try_cast("bigint").alias("price"),
-        phone.alias("phone"))
+        phone.alias("phone"), *raw_fields)
 
 
 def advert_records(spark: SparkSession, base: str) -> DataFrame:
@@ -148,14 +164,15 @@ def adverts_by_price(spark: SparkSession, base: str) -> DataFrame:
 def crawled_adverts(spark: SparkSession, base: str, page_size: int = 16,
                     site_root: str = SITE_ROOT) -> DataFrame:
     """Result-page URLs, their advert links, the linked advert pages, one latest record per
-    URL, ranked by price (lazy)."""
+    URL, ranked by price (lazy).  Pages are read where they lie; only ids, links and records
+    are shuffled."""
     listing = listing_pages(spark, base)
     wanted = pagination_of(listing, page_size).select("url")
-    fetched = latest_fetch(listing.join(wanted, "url", "left_semi"), "url",
-                           ["page_id", "fetched_at", "html"])
-    links = links_of(fetched).select(F.concat(F.lit(site_root), F.col("href")).alias("url")).distinct()
-    pages = advert_pages(spark, base).join(links, "url", "left_semi")
-    return ranked_by_price(latest_records(records_of(pages)))
+    fetches = listing.select("page_id", "url", "fetched_at").join(wanted, "url", "left_semi")
+    latest = latest_fetch(fetches, "url", ["page_id"])
+    links = linked_urls(listing, "page_id", site_root).join(latest, "page_id", "left_semi")
+    records = advert_records(spark, base).join(links, "url", "left_semi")
+    return ranked_by_price(latest_records(records))
 
 
 def crawl_adverts_to_table(spark: SparkSession, base: str, output: str | None = None,
@@ -203,6 +220,50 @@ def price_by_region_year(spark: SparkSession, base: str) -> DataFrame:
         F.avg("price").alias("avg_price"))
 
 
+def adverts_against_market(spark: SparkSession, base: str) -> DataFrame:
+    """Each current advert's price against the median of its trim level and model year.
+
+    An advert that mentions two trim levels stands in two markets.  A market's median needs
+    only the number of adverts at each price, which tasks count before the shuffle.
+    """
+    latest = latest_fetch(records_of(advert_pages(spark, base), "version_t"), "url",
+                          ["year", "price", "version_t"])
+    known = latest.where(F.col("price").isNotNull() & F.col("year").isNotNull())
+    adverts = tag_with_vocabulary(known, "version_t", TRIM_LEVELS)
+    markets = adverts.groupBy("trim", "year").agg(
+        F.count(F.lit(1)).alias("market_adverts"), F.median("price").alias("market_price"))
+    return adverts.join(markets, ["trim", "year"]).select(
+        "url", "trim", "year", "price", "market_adverts", "market_price",
+        F.try_divide("price", "market_price").alias("price_ratio"))
+
+
+def listing_coverage(spark: SparkSession, base: str, page_size: int = 16) -> DataFrame:
+    """Per region, how completely the site was crawled: result pages expected from the stated
+    counts, stored and missing, and adverts linked but never fetched."""
+    pages = stored_result_pages(spark, base)
+    stored = pages.select("region", "url").distinct()
+    expected = pagination_of(pages, page_size).select("region", "url").distinct()
+    linked = linked_urls(pages, "region")
+    fetched = tables.read_table(spark, base, "advert_pages").select("url")
+    parts = {"pages_expected": expected, "pages_stored": stored,
+             "pages_missing": expected.join(stored, "url", "left_anti"),
+             "adverts_linked": linked, "adverts_unfetched": linked.join(fetched, "url", "left_anti")}
+    counted = None
+    for name, part in parts.items():
+        rows = part.groupBy("region").agg(F.count(F.lit(1)).alias("n")).withColumn("part", F.lit(name))
+        counted = rows if counted is None else counted.unionByName(rows)
+    return counted.groupBy("region").agg(*[
+        F.sum(F.when(F.col("part") == name, F.col("n")).otherwise(0)).alias(name) for name in parts])
+
+
+def listing_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Adverts that a second crawl found new, kept or missing, with their last known price."""
+    first = linked_urls(listing_pages(spark, base).withColumn("crawl", F.lit(1)), "crawl")
+    second = linked_urls(recrawl_pages(spark, base).withColumn("crawl", F.lit(2)), "crawl")
+    change = (F.when(F.min("crawl") == 2, "new").when(F.max("crawl") == 1, "missing").otherwise("kept"))
+    listed = first.unionByName(second).groupBy("url").agg(change.alias("change"))
+    latest = latest_advert_per_url(spark, base).select("url", "price", "fetched_at")
+    return listed.join(latest, "url", "left").select("url", "change", "price", "fetched_at")
 
 
 def price_changes_of(records: DataFrame) -> DataFrame:

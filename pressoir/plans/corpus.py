@@ -7,7 +7,7 @@ no window is needed over a document's tokens.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressoir.functions import text as tx
@@ -83,38 +83,18 @@ GROUP BY 1, 2
 """
 
 
-def _uniform_int(seed: int, word: Column, draw: Column, total: Column) -> Column:
-    """A seeded integer in ``[0, total)`` from a 53-bit hash of (seed, word, draw)."""
-    h = F.shiftrightunsigned(F.xxhash64(F.lit(seed), word, draw), 11).cast("double")
-    return F.floor(h / F.lit(float(2 ** 53)) * total).cast("long")
-
-
 def sample_successors_of(successors: DataFrame, m: int = 5, seed: int = 1) -> DataFrame:
     """``m`` seeded draws with replacement per word, weighted by successor counts.
 
-    Each successor owns the integer interval ``[lo, lo + n)`` of its word's running total; a
-    draw is an integer in ``[0, total)`` and takes the successor whose interval holds it.  Draws
-    and interval starts are merged in one ordered pass per word (the last start at or before
-    the draw wins), so no pairs of draws and successors are formed.
+    In each draw every successor waits an exponential time with its count as the rate, and the
+    first to arrive is drawn: that is successor ``i`` with probability ``n_i / sum(n)``.  The
+    minimum combines on each task, so a very common word is never gathered in one.
     """
-    w = Window.partitionBy("word").orderBy("next_word")
-    spans = successors.select(
-        "word", "next_word",
-        (F.sum("n").over(w.rowsBetween(Window.unboundedPreceding, -1))).alias("lo"),
-        F.sum("n").over(Window.partitionBy("word")).alias("total"))
-    spans = spans.fillna(0, subset=["lo"])
-    totals = spans.select("word", "total").distinct()
-    draws = totals.select("word", F.explode(F.sequence(F.lit(1), F.lit(m))).alias("draw"), "total")
-    draws = draws.select("word", "draw", _uniform_int(seed, F.col("word"), F.col("draw"),
-                                                      F.col("total")).alias("key"))
-    events = spans.select("word", F.col("lo").alias("key"), F.lit(0).alias("kind"), "next_word",
-                          F.lit(None).cast("int").alias("draw")).unionByName(
-        draws.select("word", "key", F.lit(1).alias("kind"), F.lit(None).cast("string")
-                     .alias("next_word"), F.col("draw").cast("int")))
-    ow = Window.partitionBy("word").orderBy("key", "kind", "next_word", "draw") \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    picked = events.withColumn("chosen", F.last("next_word", ignorenulls=True).over(ow))
-    return picked.where(F.col("kind") == 1).select("word", "draw", F.col("chosen").alias("next_word"))
+    draws = successors.select("word", "next_word", "n", F.explode(F.sequence(F.lit(1), F.lit(m))).alias("draw"))
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "word", "next_word", "draw"), 11)
+    wait = -F.log((bits + F.lit(0.5)) / F.lit(float(2 ** 53))) / F.col("n")
+    return draws.groupBy("word", "draw").agg(
+        F.min_by("next_word", F.struct(wait, F.col("next_word"))).alias("next_word"))
 
 
 def sample_successors(spark: SparkSession, base: str, m: int = 5, seed: int = 1) -> DataFrame:

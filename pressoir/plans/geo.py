@@ -54,8 +54,7 @@ def route_distances_of(routes: DataFrame, lookup: DataFrame,
               .when(~of, "origin_not_found").otherwise("destination_not_found"))
     dist = F.when(of & df_, haversine_km(F.col("o_lat"), F.col("o_lng"), F.col("d_lat"),
                                           F.col("d_lng"), radius))
-    return r.select("route_id", "origin", "destination", status.alias("status"),
-                    dist.alias("distance_km"))
+    return r.select(*routes.columns, status.alias("status"), dist.alias("distance_km"))
 
 
 def route_distances(spark: SparkSession, base: str) -> DataFrame:
@@ -74,9 +73,8 @@ def route_status_summary(spark: SparkSession, base: str) -> DataFrame:
     """Route requests per UTC month and status, with how many have a distance and its mean."""
     routes = tables.read_table(spark, base, "routes").select("route_id", "origin", "destination",
                                                              "requested_at")
-    dist = route_distances_of(routes.drop("requested_at"), city_lookup(spark, base))
-    joined = dist.join(routes.select("route_id", "requested_at"), "route_id")
-    return joined.groupBy(utc_month(F.col("requested_at"), spark).alias("month"), "status").agg(
+    dist = route_distances_of(routes, city_lookup(spark, base))
+    return dist.groupBy(utc_month(F.col("requested_at"), spark).alias("month"), "status").agg(
         F.count(F.lit(1)).alias("requests"), F.count("distance_km").alias("with_distance"),
         F.avg("distance_km").alias("mean_km"))
 

@@ -40,9 +40,10 @@ def write_normalised(spark: SparkSession, base: str, database: str) -> DataFrame
 
 
 def normalize_wine_database(spark: SparkSession, base: str, database: str | None = None) -> DataFrame:
-    """Split both wide tables into the six normalised tables (in a new database by default)."""
+    """Split both wide tables into the six normalised tables of a database, ``pressoir_wine`` by
+    default, which is created if it does not exist."""
     if database is None:
-        database = f"wine_{uuid.uuid4().hex[:12]}"
+        database = "pressoir_wine"
         writes.create_database(spark, database, f"{run_dir(spark, 'wine-database')}/{database}.db")
     return write_normalised(spark, base, database)
 
@@ -68,15 +69,20 @@ def purchase_reasons(df: DataFrame) -> DataFrame:
     return df.withColumn("reasons", F.filter(F.array(*rules), lambda r: r.isNotNull()))
 
 
+def write_checked(purchases: DataFrame, path: str) -> None:
+    """Write passing rows unchanged to ``path/clean`` and failing ones, with reasons, to
+    ``path/quarantine``."""
+    checked = purchase_reasons(purchases)
+    checked.where(F.size("reasons") == 0).drop("reasons").write.parquet(f"{path}/clean")
+    checked.where(F.size("reasons") > 0).write.parquet(f"{path}/quarantine")
+
+
 def validate_purchases(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
     """Write passing rows to a clean table and failing rows, with reasons, to a quarantine
-    table (one pass); return the quarantined rows read back."""
+    table; return the quarantined rows read back."""
     out = output or f"{run_dir(spark, 'purchase-checks')}/purchases"
-    checked = purchase_reasons(tables.wine_purchases(spark, base)).withColumn(
-        "outcome", F.when(F.size("reasons") == 0, "clean").otherwise("quarantine"))
-    parts = writes.write_split(checked, out, "outcome")
-    schema = checked.drop("outcome").schema
-    return writes.read_or_empty(spark, parts["quarantine"], schema)
+    write_checked(tables.wine_purchases(spark, base), out)
+    return spark.read.parquet(f"{out}/quarantine")
 
 
 VALIDATE_PURCHASES_SQL = """
@@ -200,3 +206,51 @@ APPEND_PURCHASE_BATCHES_SQL = """
 SELECT nb, nv, dates, lieu, qte, CAST(date_trunc('month', dates) AS DATE) AS purchase_month
 FROM wine_purchases WHERE nb IS NOT NULL AND nv IS NOT NULL AND dates IS NOT NULL
 """
+
+# ---------------------------------------------------------------------------------------------
+# Monthly sales from checked purchases
+
+
+def monthly_sales_of(purchases: DataFrame) -> DataFrame:
+    """Purchase lines, bottles, buyers and first-time buyers per month; repeated rows are one line."""
+    lines = purchases.select("nb", "nv", "dates", "lieu", "qte").distinct()
+    month = F.trunc("dates", "month").alias("month")
+    active = lines.groupBy("nb", month).agg(F.count(F.lit(1)).alias("lines"), F.sum("qte").alias("bottles"))
+    first = active.groupBy("nb").agg(F.min("month").alias("month"))
+    counted = active.select("month", "lines", "bottles", F.lit(1).alias("buyers"), F.lit(0).alias("new_buyers"))
+    new = first.select("month", F.lit(0).alias("lines"), F.lit(0).alias("bottles"), F.lit(0).alias("buyers"),
+                       F.lit(1).alias("new_buyers"))
+    return counted.unionByName(new).groupBy("month").agg(
+        *[F.sum(c).alias(c) for c in ("lines", "bottles", "buyers", "new_buyers")])
+
+
+def load_and_report_sales(spark: SparkSession, purchases: DataFrame, folder: str, load: str = "all") -> DataFrame:
+    """Check a delivery of purchase rows, add the clean ones to the table in ``folder`` and write
+    the monthly report over all deliveries, which takes the place of the earlier one.
+
+    ``load`` names the delivery.  One that comes again replaces itself, and deliveries may come in
+    any order.
+    """
+    log, version = f"{folder}/_log", uuid.uuid4().hex
+    write_checked(purchases, f"{folder}/loads/{version}")
+    writes.log(spark, log, f"load-{load}", version)
+    clean = [f"{folder}/loads/{v}/clean" for name, v in writes.logged(spark, log).items() if name.startswith("load-")]
+    monthly_sales_of(spark.read.schema(purchases.schema).parquet(*clean)).write.parquet(f"{folder}/reports/{version}")
+    writes.log(spark, log, "report", version)
+    return spark.read.parquet(f"{folder}/reports/{version}")
+
+
+def monthly_sales_report(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """The monthly sales report after loading every purchase row that passes the checks."""
+    return load_and_report_sales(spark, tables.wine_purchases(spark, base), folder or run_dir(spark, "monthly-sales"))
+
+
+MONTHLY_SALES_REPORT_SQL = """
+WITH l AS (SELECT DISTINCT nb, nv, dates, lieu, qte, CAST(date_trunc('month', dates) AS DATE) AS month
+           FROM wine_purchases WHERE nb IS NOT NULL AND nv IS NOT NULL AND qte > 0
+             AND dates BETWEEN DATE '2016-01-01' AND DATE '2025-12-31'),
+     f AS (SELECT nb, min(month) AS first_month FROM l GROUP BY nb)
+SELECT month, count(*) AS lines, CAST(sum(qte) AS BIGINT) AS bottles, count(DISTINCT nb) AS buyers,
+       count(DISTINCT CASE WHEN first_month = month THEN nb END) AS new_buyers
+FROM l JOIN f USING (nb) GROUP BY month
+"""

@@ -183,7 +183,7 @@ GROUP BY nv HAVING count(DISTINCT np) > 3
 def idle_producers(spark: SparkSession, base: str) -> DataFrame:
     """2.6: producers with no harvest."""
     prod = tables.wine_production(spark, base)
-    return relational.entities_without_links(producers(prod), harvests(prod), "np",
+    return relational.entities_without_links(producers(prod), prod.where(F.col("nv").isNotNull()), "np",
                                              ["np", "nom", "prenom"])
 
 
@@ -226,8 +226,7 @@ def buyers_only_of_vintage(spark: SparkSession, base: str, v: int = 1980) -> Dat
     purch = tables.wine_purchases(spark, base)
     items = sold_wines(purch).select("nv", "mill")
     excluded = F.col("mill").isNotNull() & (F.col("mill") != v)
-    return relational.linked_only_to(buyers(purch), purchase_lines(purch).select("nb", "nv"),
-                                     items, "nb", "nv", excluded, ["nb", "nom", "prenom"])
+    return relational.linked_only_to(buyers(purch), purch.select("nb", "nv"), items, "nb", "nv", excluded, ["nb", "nom", "prenom"])
 
 
 _J = f"""

@@ -61,12 +61,6 @@ def local_path(path: str) -> str:
     return path[5:] if path.startswith("file:") else path
 
 
-def ensure_local_dir(path: str) -> None:
-    p = local_path(path)
-    if "://" not in p:
-        os.makedirs(p, exist_ok=True)
-
-
 _SHIPPED: set = set()
 
 

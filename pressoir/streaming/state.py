@@ -1,12 +1,11 @@
 """A keyed "latest record wins" table maintained from a file stream.
 
-Each micro-batch is turned into records, merged with the previous snapshot by keeping, per
-key, the record with the greatest ordering struct (``max_by``, a partial aggregation), and
-written as the snapshot of that batch id.  A batch id is committed to a small log only after
-its snapshot is complete.  After a stop, Structured Streaming replays an uncommitted batch
-with the same id and the same input files; the merge then starts again from the last
-snapshot committed before that id and overwrites the replayed snapshot, so nothing is lost
-or counted twice.  Late records never replace newer ones because the ordering decides.
+Each micro-batch is turned into records, of which the one with the greatest ordering struct
+stays for each key (``max_by``, a partial aggregation).  They are written under the batch's id,
+and reading the table merges all finished batches in the same way, so a batch costs only its
+own size.  After a stop, Structured Streaming replays an unfinished batch with the same id and
+the same input files, which replaces what it had written.  Late records never replace newer
+ones because the ordering decides.
 """
 
 from __future__ import annotations
@@ -17,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pressoir.sources import writes
+
 
 def latest_by(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``struct(order)``."""
@@ -25,26 +26,17 @@ def latest_by(df: DataFrame, key: str, order: Sequence[str], cols: Sequence[str]
             .select(key, *[F.col(f"_r.{c}").alias(c) for c in cols]))
 
 
-def _commits(spark: SparkSession, state_dir: str) -> list[int]:
-    try:
-        return sorted({r["batch_id"] for r in spark.read.parquet(f"{state_dir}/_commits").collect()})
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e).lower():
-            return []
-        raise
-
-
-def _snapshot(state_dir: str, batch_id: int) -> str:
-    return f"{state_dir}/batch={batch_id:012d}"
+def _batch(state_dir: str, batch_id: int) -> str:
+    return f"{state_dir}/batches/{batch_id}"
 
 
-def read_state(spark: SparkSession, state_dir: str, schema: T.StructType,
-               before: int | None = None) -> DataFrame:
-    """The last committed snapshot (optionally the last one before batch ``before``)."""
-    ids = [b for b in _commits(spark, state_dir) if before is None or b < before]
-    if not ids:
+def read_state(spark: SparkSession, state_dir: str, schema: T.StructType, key: str, order: Sequence[str]) -> DataFrame:
+    """The latest record of each key over all finished batches."""
+    done = [_batch(state_dir, int(b)) for b in writes.marker_names(spark, f"{state_dir}/_finished") if b.isdigit()]
+    if not done:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_snapshot(state_dir, ids[-1]))
+    cols = [f.name for f in schema.fields if f.name != key]
+    return latest_by(spark.read.schema(schema).parquet(*done), key, order, cols).select(*schema.fieldNames())
 
 
 def run_keyed_latest(spark: SparkSession, source: str, records: Callable[[DataFrame], DataFrame],
@@ -63,14 +55,11 @@ def run_keyed_latest(spark: SparkSession, source: str, records: Callable[[DataFr
     stream = reader.parquet(source)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        prev = read_state(spark, state_dir, state_schema, before=batch_id)
-        new = records(batch).select(*state_schema.fieldNames())
-        merged = latest_by(prev.unionByName(new), key, order, cols).select(*state_schema.fieldNames())
-        merged.write.mode("overwrite").parquet(_snapshot(state_dir, batch_id))
-        spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(
-            f"{state_dir}/_commits")
+        new = latest_by(records(batch), key, order, cols).select(*state_schema.fieldNames())
+        new.write.mode("overwrite").parquet(_batch(state_dir, batch_id))
+        writes.touch_marker(spark, f"{state_dir}/_finished", str(batch_id))
 
     query = (stream.writeStream.foreachBatch(upsert).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_state(spark, state_dir, state_schema)
+    return read_state(spark, state_dir, state_schema, key, order)

@@ -30,7 +30,7 @@ def test_checked_purchases_split(spark, tmp_path):
     base = _base(spark, tmp_path)
     out = str(tmp_path / "checked")
     quarantined = loading.validate_purchases(spark, base, output=out)
-    clean = spark.read.parquet(f"{out}/outcome=clean")
+    clean = spark.read.parquet(f"{out}/clean")
     total = tables.wine_purchases(spark, base).count()
     assert clean.count() + quarantined.count() == total
     reasons = {tuple(r["reasons"]) for r in quarantined.collect()}
