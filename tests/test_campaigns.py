@@ -110,3 +110,43 @@ def test_tuning_skips_empty_vocabularies(spark, base):
     assert sum(c[3] for c in res.candidates) == 1
     assert all(c[2] is None for c in res.candidates if c[1] == 100000.0)
     assert res.best_min_df == 5.0
+
+
+def test_unknown_outcomes_are_scored_with_the_saved_model(spark, base, tmp_path):
+    train, test = campaigns._parts(spark, base)
+    campaigns.save_model(spark, classifier.fit(train, 0.1, 5.0), str(tmp_path))
+    campaigns.save_model(spark, classifier.fit(train, 0.01, 5.0), str(tmp_path))   # takes the first one's place
+    model = campaigns.load_model(spark, str(tmp_path))
+    assert model.stages[-1].getRegParam() == 0.01
+    odd = [(-1, None, "US", "USD", 1.0), (-2, "x", "US", "USD", None), (-3, "x", "XX", None, 1.0), (-4, "x", "US", "us", 1.0), (-5, "", "US", "USD", 1.0)]
+    new = test.drop("final_status").unionByName(spark.createDataFrame(
+        odd, "project_id long, text string, country2 string, currency2 string, goal double").withColumns(
+        {"days_campaign": F.lit(1), "hours_prepa": F.lit(1.0)}))
+    got = {r["project_id"]: r for r in campaigns.score_new(model, new.unionByName(new)).collect()}
+    assert [got[-i]["status"] for i in range(1, 6)] == ["missing_text", "missing_goal", "unseen_country", "unseen_currency", "scored"]
+    assert all((r["status"] == "scored") == (r["probability"] is not None) for r in got.values())
+    known = classifier.score(model, test).collect()
+    assert known and all(got[r["project_id"]]["probability"] == r["probability"] for r in known)
+    campaigns.write_dropped(model, test, str(tmp_path / "report"))
+    counts = {r["reason"]: r["count"] for r in spark.read.parquet(str(tmp_path / "report/dropped_counts")).collect()}
+    assert sum(counts.values()) == test.count() - len(known)
+
+
+def test_assembled_features_read_the_table_once(spark, base):
+    rows = campaigns.assemble_features(spark, base, min_df=5)
+    assert f"{base}/campaigns.parquet" not in rows._jdf.queryExecution().toString()
+    by_kind = {r["project_id"] for r in rows.where("feature = 'goal'").collect()}
+    assert by_kind == {r["project_id"] for r in campaigns.training_rows(spark, base).where("country2 is not null").collect()}
+
+
+def test_terms_and_thresholds(spark, base):
+    usable = campaigns.training_rows(spark, base).collect()
+    found = {r["term"]: r for r in campaigns.success_by_term(spark, base, min_df=5).collect()}
+    win = [r for r in usable if "winner" in r["text"].lower().split()]
+    overall = sum(r["final_status"] for r in usable) / len(usable)
+    assert (found["winner"]["campaigns"], found["winner"]["funded"]) == (len(win), len(win)) and "the" not in found
+    assert abs(found["winner"]["lift"] - 1 / overall) < 1e-12
+    scored = spark.createDataFrame([(1, 0.9), (1, 0.3), (0, 0.31), (0, 0.01)], "final_status int, probability double")
+    report = {r["threshold"]: tuple(r)[1:] for r in campaigns.threshold_report_of(scored).collect()}
+    assert len(report) == 19 and report[0.3] == (1, 1, 1, 1, 0.5) and report[0.05][:4] == (2, 1, 0, 1)
+    assert campaigns.threshold_report_of(scored.limit(0)).where("f1 is null and true_positives = 0").count() == 19

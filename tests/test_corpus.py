@@ -8,13 +8,13 @@ from pressoir.plans import corpus
 
 DOCS = [
     (1, "Wine, wine\tWINE\u000bnot bad! ok", "en"),   # vertical tab splits, no-break space does not
-    (2, "  aba xyz aa x bbb  ", "en"),
+    (2, "  aha wine6 a7a q deed  ", "en"),
     (3, None, "fr"),
     (4, "", "fr"),
     (5, "Été à Noël — été", None),
-    (2, "  aba xyz aa x bbb  ", "en"),                     # a repeated row counts again
-    (6, "This dinner is not that bad!", "en"),
-    (7, "It's bad yet not", "en"),
+    (2, "  aha wine6 a7a q deed  ", "en"),                     # a repeated row counts again
+    (6, "Our cellar was not so bad, really", "en"),
+    (7, "a bad cork, or not", "en"),
 ]
 
 
@@ -44,7 +44,7 @@ def test_top_words_ties_by_word(spark, tables_dir):
     counts = Counter(t for _, text, _ in DOCS for t in _tokens(text) if t)
     expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:4]
     assert top == [(i + 1, w, n) for i, (w, n) in enumerate(expected)]
-    assert top[0] == (1, "not", 3) and top[1] == (2, "aa", 2)
+    assert top[0] == (1, "not", 3) and top[1] == (2, "a7a", 2)
 
 
 def test_successors_law(spark, tables_dir):
@@ -54,7 +54,7 @@ def test_successors_law(spark, tables_dir):
     ends = Counter([t for t in _tokens(text) if t][-1] for _, text, _ in DOCS if text and text.strip())
     for w, n in counts.items():
         assert sum(v for (a, _), v in succ.items() if a == w) == n - ends.get(w, 0)
-    assert succ[("", "aba")] == 2
+    assert succ[("", "aha")] == 2
 
 
 def test_sample_successors_laws(spark, tables_dir):
@@ -78,8 +78,8 @@ def test_letters_matching_tokens_and_marked_span(spark, tables_dir):
     m = {r["doc_id"]: r["n_matching"] for r in corpus.count_matching_tokens(spark, base).collect()}
     assert m[2] == 3 and m[3] == 0 and m[4] == 0
     spans = {r["doc_id"]: (r["text"], r["changed"]) for r in corpus.replace_marked_span(spark, base).collect()}
-    assert spans[6] == ("This dinner is good!", True)
-    assert spans[7] == ("It's bad yet not", False)
+    assert spans[6] == ("Our cellar was good, really", True)
+    assert spans[7] == ("a bad cork, or not", False)
     assert spans[3] == (None, False)
 
 
@@ -90,3 +90,10 @@ def test_approximate_counts(spark, tables_dir):
         assert abs(r["n_est"] - exact[r["word"]]) <= 1
     d = {r["lang"]: r["distinct_est"] for r in corpus.approx_distinct_words_by_lang(spark, base).collect()}
     assert set(d) == {"en", None}
+
+
+def test_a_common_word_draws_successors_by_their_counts(spark):
+    counts = spark.createDataFrame([("to", f"w{i}", n) for i, n in enumerate([600, 300, 100])], "word string, next_word string, n long")
+    drawn = Counter(r["next_word"] for r in corpus.sample_successors_of(counts, m=4000, seed=5).collect())
+    assert sum(drawn.values()) == 4000
+    assert all(abs(drawn[f"w{i}"] - 4 * n) < 130 for i, n in enumerate([600, 300, 100]))   # over four deviations

@@ -93,3 +93,12 @@ def test_buyer_deliveries_in_any_order(spark, tmp_path):
         for _ in range(2):
             state = loading.upsert_buyers_table(spark, _buyers(spark, row), target, load)
             assert [(r.nom, r.purchase_rows) for r in state.collect()] == [(name, count)]
+
+
+def test_sales_report_over_several_deliveries(spark, tmp_path):
+    purchases = tables.wine_purchases(spark, _base(spark, tmp_path))
+    whole = sorted(map(tuple, loading.monthly_sales_of(loading.purchase_reasons(purchases).where("size(reasons) = 0")).collect()))
+    late, early = purchases.where("year(dates) >= 2020"), purchases.where("year(dates) < 2020 or dates is null")
+    for rows, load in ((late, "late"), (early, "early"), (late, "late")):
+        report = loading.load_and_report_sales(spark, rows, str(tmp_path / "sales"), load)
+    assert sorted(map(tuple, report.collect())) == whole and whole

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from pressoir.functions import html as H
+from pressoir.operators.pages import flat_map_pages, strings
 from pressoir.plans import adverts, scrapers
 
 ADVERT = """<html><head><script>var t="</p><div class=\\"bold italic mB10\\">x</div>";</script></head>
@@ -30,6 +33,19 @@ def test_tree_handles_unclosed_tags_scripts_and_comments():
     assert H.parse(None).children == []
 
 
+def test_odd_markup_loses_no_links():
+    doc = H.parse("<a href=/1>a</a><![foo bar><a href=/2 href=/3>b</a><![CDATA[x]]><a href=/4>c</a><!broken")
+    assert [a.attrs["href"] for a in H.find_all(doc, H.Match("a"))] == ["/1", "/2", "/4"]
+
+
+def test_a_page_that_cannot_be_read_is_named(spark):
+    def fail(page):
+        raise RuntimeError("made up for the test")
+    pages = spark.createDataFrame([(7, "<p>")], "page_id long, html string")
+    with pytest.raises(Exception, match="cannot read the page with {'page_id': 7}"):
+        flat_map_pages(pages, fail, strings("x"), ["page_id"]).collect()
+
+
 def _pages(spark, tables_dir, name, html, **extra):
     row = {"page_id": 1, "url": "https://autos.example.test/annonce-9.html", "region": "R1",
            "fetched_at": dt.datetime(2024, 1, 1), "html": html, "page_no": 1}
@@ -163,3 +179,36 @@ def test_offer_depth_bands(spark, tables_dir):
                                             "page_id long, url string, html string"), "offer_pages")
     got = sorted(tuple(r) for r in scrapers.offer_depth_by_brand(spark, base).collect())
     assert got == [("aurix", 0, 9, 2), ("aurix", 10, 19, 1), ("aurix", 20, 29, 1)]
+
+
+def _site(spark, tmp_path):
+    """Two crawls of a made-up site: the first search states 20 results, so two pages."""
+    url, t = "https://autos.example.test/list?page={}&r={}", dt.datetime(2024, 1, 1)
+    link = "<a class='linkAd ann' href='/{}'>x</a>"
+    schema = "page_id long, url string, region string, page_no int, fetched_at timestamp, html string"
+    first = [(1, url.format(1, "A"), "A", 1, t, "<span class=numAnn>20</span>" + link.format("a") + link.format("b")),
+             (2, url.format(9, "B"), "B", 9, t, link.format("a"))]
+    second = [(3, url.format(1, "A"), "A", 1, t + dt.timedelta(days=9), "<span class=numAnn>33</span>" + link.format("b") + link.format("c"))]
+    page = "<span class='clearPhone lH35'>{}</span><strong class=sizeD>{}</strong><div class=versionTxt>{}</div>"
+    ads = [(n, f"https://autos.example.test/{u}", "A", t, page.format(year, price, version)) for n, u, year, price, version in [
+        (1, "a", 2019, 100, "elite"), (2, "b", 2019, 300, "ELITE sport line"), (3, "d", 2019, 900, "elite"),
+        (4, "e", 2020, 0, "elite"), (5, "f", 2019, "", "elite"), (6, "g", 2019, 5, "none known")]]
+    spark.createDataFrame(first, schema).write.parquet(str(tmp_path / "listing_pages.parquet"))
+    spark.createDataFrame(second, schema).write.parquet(str(tmp_path / "recrawl_pages.parquet"))
+    spark.createDataFrame(ads, "page_id long, url string, region string, fetched_at timestamp, html string").write.parquet(
+        str(tmp_path / "advert_pages.parquet"))
+    return str(tmp_path)
+
+
+def test_coverage_and_changes_between_crawls(spark, tmp_path):
+    base = _site(spark, tmp_path)
+    assert sorted(map(tuple, adverts.listing_coverage(spark, base).collect())) == [("A", 3, 1, 2, 3, 1), ("B", 0, 1, 0, 1, 0)]
+    changes = {r["url"][-1]: (r["change"], r["price"]) for r in adverts.listing_changes(spark, base).collect()}
+    assert changes == {"a": ("missing", 100), "b": ("kept", 300), "c": ("new", None)}
+
+
+def test_adverts_against_their_market(spark, tmp_path):
+    got = {(r["url"][-1], r["trim"]): (r["market_adverts"], r["market_price"], r["price_ratio"])
+           for r in adverts.adverts_against_market(spark, _site(spark, tmp_path)).collect()}
+    assert got == {("a", "ELITE"): (3, 300.0, 100 / 300), ("b", "ELITE"): (3, 300.0, 1.0), ("d", "ELITE"): (3, 300.0, 3.0),
+                   ("b", "SPORT LINE"): (1, 300.0, 1.0), ("e", "ELITE"): (1, 0.0, None)}

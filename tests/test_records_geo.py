@@ -10,10 +10,10 @@ import pytest
 from pressoir.plans import geo, records
 
 LIBRARY = {"nhits": 2, "parameters": {}, "records": [
-    {"datasetid": "d", "recordid": "r1", "fields": {"nombre_de_reservations": 1094, "auteur": "A, B"},
-     "record_timestamp": "2017-01-26T12:17:33+01:00"},
-    {"datasetid": "d", "recordid": "r2", "fields": {"nombre_de_reservations": 746},
-     "record_timestamp": "2017-01-26T11:17:33+00:00"}]}
+    {"datasetid": "d", "recordid": "r1", "fields": {"nombre_de_reservations": 31, "auteur": "A, B"},
+     "record_timestamp": "2021-05-04T10:30:00+02:00"},
+    {"datasetid": "d", "recordid": "r2", "fields": {"nombre_de_reservations": 12},
+     "record_timestamp": "2021-05-04T08:30:00+00:00"}]}
 MEDICINES = [{"codeCIS": 1, "denomination": "ALPHA 500 mg, comprimé pelliculé"},
              {"codeCIS": 2, "denomination": "BETA 2,5 mg, gel"},
              {"codeCIS": 3, "denomination": "GAMMA, solution"},
@@ -39,8 +39,8 @@ def test_verdicts(spark, responses):
 
 def test_library_records(spark, responses):
     got = sorted(tuple(r) for r in records.library_reservations(spark, responses).collect())
-    ts = dt.datetime(2017, 1, 26, 11, 17, 33)
-    assert got == [(1, "r1", 1094, "A, B", ts), (1, "r2", 746, None, ts)]
+    ts = dt.datetime(2021, 5, 4, 8, 30, 0)
+    assert got == [(1, "r1", 31, "A, B", ts), (1, "r2", 12, None, ts)]
 
 
 def test_medicine_label_fields(spark, responses):
@@ -74,6 +74,13 @@ def test_quarantine_and_usable_parts(spark, responses, tmp_path):
     assert ok == {1, 2, 6} and set(bad) == {3, 4, 5, 7} and bad[4] == "invalid_json"
 
 
+def test_records_are_taken_from_the_ok_part(spark, responses, tmp_path):
+    records.validate_api_responses(spark, responses, str(tmp_path / "checked"))
+    library = spark.read.parquet(str(tmp_path / "checked/library"))
+    assert sorted(map(tuple, library.collect())) == sorted(map(tuple, records.library_reservations(spark, responses).collect()))
+    assert {r["response_id"] for r in spark.read.parquet(str(tmp_path / "checked/medicines")).collect()} == {2}
+
+
 def test_reservations_by_author_uses_current_records(spark, tables_dir):
     def body(recs):
         return json.dumps({"records": [{"recordid": r, "fields": {"nombre_de_reservations": n, **(
