@@ -1,9 +1,10 @@
 """Packing token pieces into as few sequences of a fixed length as possible.
 
 Linear grouping: the many large pieces are dealt into a few groups of equal number by length, each
-rounded up to its longest piece, so that only a few sizes are left.  Combinations of these sizes
-fill the sequences, fullest first; then the pieces themselves take the places, and what rounding
-left free goes, with the rest, to the small pieces, each into the tightest space that holds it.
+rounded up to its longest piece, so that only a few sizes are left; a length as frequent as a whole
+group is one by itself.  A linear program says how often to use each combination of these sizes so
+that the sequences are fewest.  Then the pieces themselves take the places.  The few that whole
+numbers leave over, and after them the small pieces, go each into the tightest space that holds it.
 
 Which pieces have the same length does not matter to the plan.  So it is made from the number of
 pieces per length alone, at most as many numbers as a sequence has tokens, and costs the same for
@@ -33,6 +34,28 @@ PART_ROWS = 1000
 _RANK_BITS = 44
 
 
+def fewest_sequences(uses: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """How often to use each combination, fractions allowed, to place the ``wanted`` pieces of each
+    size in the fewest sequences.  A row of ``uses`` has a combination's pieces of each size; each
+    size alone must be among them.  Simplex method; Bland's rule keeps it from going in circles."""
+    share, alone = wanted / wanted.sum(), np.flatnonzero(uses.sum(1) == 1)
+    basis = alone[np.argsort(uses[alone].argmax(1))]
+    while True:
+        chosen = uses[basis].T
+        times = np.linalg.solve(chosen, share)
+        better = np.flatnonzero(uses @ np.linalg.solve(chosen.T, np.ones(len(share))) > 1 + 1e-9)
+        if not len(better):
+            break
+        change = np.linalg.solve(chosen, uses[better[0]])
+        falling = np.flatnonzero(change > 1e-9)
+        lasts = times[falling] / change[falling]
+        first = falling[lasts <= lasts.min() + 1e-13]
+        basis[first[basis[first].argmin()]] = better[0]
+    out = np.zeros(len(uses))
+    out[basis] = times * wanted.sum()
+    return out
+
+
 class Plan:
     """Places for pieces known by length and number; ``places`` holds rows of (length, first
     rank, first sequence, offset), each for consecutive ranks in consecutive sequences."""
@@ -45,7 +68,7 @@ class Plan:
         self._spaces: list[int] = []  # sorted; each with its runs of equally full sequences
         self._runs: dict[int, list[tuple[int, int]]] = {}
         self._place_large(groups, capacity // small)
-        self._place_small()
+        self._place_rest()
 
     def _take(self, length: int, n: int, sequence: int, offset: int) -> None:
         self.places.append((length, self._used[length], sequence, offset))
@@ -61,19 +84,24 @@ class Plan:
     def _place_large(self, groups: int, small: int) -> None:
         lengths = sorted((x for x in self._left if x > small), reverse=True)
         total = sum(self._left[x] for x in lengths)
-        members, seen = [[] for _ in range(groups)], 0
+        if not total:
+            return
+        dealt, seen = {}, 0
         for length in lengths:
-            members[seen * groups // total].append(length)
+            frequent = self._left[length] * groups >= total
+            dealt.setdefault((seen * groups // total, frequent), []).append(length)
             seen += self._left[length]
-        members = [m for m in members if m]
+        members = list(dealt.values())
         sizes = [m[0] for m in members]
         fits = [c for k in range(1, self.capacity // (small + 1) + 1)
                 for c in combinations_with_replacement(range(len(sizes)), k)
                 if sum(sizes[g] for g in c) <= self.capacity]
         fits.sort(key=lambda c: (-sum(sizes[g] for g in c), c))
-        for chosen in fits:
-            while times := min(sum(self._left[x] for x in members[g]) // chosen.count(g) for g in chosen):
-                self._fill([members[g] for g in chosen], times)
+        uses = np.array([[c.count(g) for g in range(len(sizes))] for c in fits], float)
+        wanted = np.array([sum(self._left[x] for x in m) for m in members], float)
+        for chosen, times in zip(fits, fewest_sequences(uses, wanted)):
+            most = min(sum(self._left[x] for x in members[g]) // chosen.count(g) for g in chosen)
+            self._fill([members[g] for g in chosen], min(int(times + 1e-6), most))
 
     def _fill(self, slots: list[list[int]], times: int) -> None:
         """Give ``times`` new sequences a piece from each slot's group, longest first; in every
@@ -91,7 +119,7 @@ class Plan:
             self.sequences += n
             times -= n
 
-    def _place_small(self) -> None:
+    def _place_rest(self) -> None:
         for length in sorted(self._left, reverse=True):
             while n := self._left[length]:
                 at = bisect_left(self._spaces, length)

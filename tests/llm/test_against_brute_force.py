@@ -130,6 +130,12 @@ def test_packing(docs, texts):
     assert rows.sequence_id.nunique() <= 1.05 * rows.length.sum() / 512 + 1
 
 
+@pytest.mark.parametrize("counts, fewest", [({2089: 1000, 1024: 1000, 942: 1000}, 1000),
+                                            ({3000: 1000, 1100: 10, 1096: 990}, 1004)])
+def test_few_frequent_lengths_fill_the_fewest_sequences(counts, fewest):
+    assert packing.Plan(counts, 4096).sequences == fewest
+
+
 def test_regular_personal_data():
     # Made up for the test: no real person, card or address.
     text = "é mail a.b@c.example, card 4111 1111 1111 1111, host 10.0.0.255 not 10.0.0.256, call +1 (555) 010-9999!"
