@@ -23,16 +23,22 @@ def keep_good(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Documents without the lines that many of them share; ``n_chars`` follows the text."""
+    """Documents without the lines that many of them share; ``n_chars`` follows the text.  ``row``
+    is a number of each row's own, as ids may be missing or repeated; it is fixed once written."""
     shorter = line_dedup.drop_shared_lines(docs)
-    return shorter.withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS)
+    return (shorter.withColumn("n_chars", F.length("text").cast("long"))
+            .select(*COLUMNS, F.monotonically_increasing_id().alias("row")))
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    classes = ngram_join.similar_documents(docs)
-    others = classes.where("doc_id <> class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*COLUMNS)
+    """One document, that with the smallest id, of each group of near duplicates.  Rows are compared
+    and dropped by ``row``; a missing id comes last, and a hash decides between equal ids."""
+    classes = ngram_join.similar_documents(docs.select(F.col("row").alias("doc_id"), "text"))
+    linked = classes.where("n_links > 0").select(F.col("doc_id").alias("row"), "class_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64(*COLUMNS), "row").alias("order")
+    first = linked.join(docs.select("row", order), "row").groupBy("class_id").agg(F.min("order")["row"].alias("row"))
+    others = linked.join(first, "row", "left_anti").select("row")
+    return docs.join(others, "row", "left_anti").select(*COLUMNS)
 
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:

@@ -7,6 +7,7 @@ import random
 
 import pytest
 
+import corpus_pipeline
 from pressoir.llm import (grading, line_dedup, ngram_join, packing, personal_data, quality_rules, repeated_spans,
                           source_mixing, text_trees, toxicity)
 
@@ -70,3 +71,13 @@ OPERATORS = {
 def test_odd_rows_and_empty_tables(name, odd_docs, labels):
     assert len(OPERATORS[name](odd_docs, labels).collect()) == odd_docs.count()
     assert OPERATORS[name](odd_docs.limit(0), labels.limit(0)).collect() == []
+
+
+def test_near_duplicates_go_row_by_row(spark, tmp_path):
+    one, other, third, fourth = (" ".join(f"{start}{i}" for i in range(60)) for start in "abcd")
+    rows = [(1, one), (5, one + " end"), (5, other), (7, third), (7, third), (None, fourth), (None, fourth), (None, one)]
+    docs = spark.createDataFrame([(i, t, "xx", "s", len(t)) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    corpus_pipeline.drop_lines(spark, docs, "").write.parquet(f"{tmp_path}/stage")
+    kept = corpus_pipeline.keep_one_of_similar(spark, spark.read.parquet(f"{tmp_path}/stage"), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, fourth), (1, one), (5, other), (7, third)]
