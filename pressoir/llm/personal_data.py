@@ -63,7 +63,9 @@ def cells_to_read(text: str) -> np.ndarray:
     return np.array(sorted({c + d for c in at for d in (-1, 0, 1) if 0 <= (c + d) * STEP < len(text)}), np.int64)
 
 
-def train_tagger(texts: list[str]) -> Tagger:
+def train_tagger(texts: list[str], plain: float = 1) -> Tagger:
+    """A model of the regular spans in ``texts``.  For each window with a span it learns from ``plain``
+    windows without one, and from 100 at least, drawn from all texts."""
     tagger, x, y = Tagger(len(KINDS)), [], []
     for text in texts:
         tags = np.zeros(len(text), np.int64)
@@ -77,8 +79,8 @@ def train_tagger(texts: list[str]) -> Tagger:
         x, y = np.concatenate(x), np.concatenate(y)
         y[:, 0] -= (y[:, 0] > 0) & (y[:, 0] % 2 == 0)  # a span cut by the window begins there
         marked = (y > 0).any(1)
-        most = np.flatnonzero(~marked)[:max(marked.sum(), 100)]  # as many windows without a span
-        rows = np.concatenate([np.flatnonzero(marked), most])
+        others = np.random.default_rng(13).permutation(np.flatnonzero(~marked))[:max(int(plain * marked.sum()), 100)]
+        rows = np.concatenate([np.flatnonzero(marked), others])
         tagger.fit(x[rows], y[rows])
     return tagger
 
@@ -95,16 +97,16 @@ def spell(spans: list[Span]) -> str:
     return ",".join(f"{KINDS[k]}:{s}:{e}" for k, s, e in sorted(spans))
 
 
-def find_personal_data(docs: DataFrame, most: int = 3000) -> DataFrame:
+def find_personal_data(docs: DataFrame, most: int = 3000, plain: float = 1) -> DataFrame:
     """``docs`` with the number of regular spans of each kind (``n_email`` ...), ``base_spans`` and
     ``spans``: the regular ones, and these with the model's, as ``kind:start:end`` in code points.
 
-    The model learns from about ``most`` of the texts that hold a digit or an @.  Its spans never overlap
-    regular ones.  NULL texts are empty.  Columns with the names of results are replaced.
+    The model learns from about ``most`` of the texts that hold a digit or an @: from all windows with a
+    span, and ``plain`` times as many without one.  Its spans never overlap regular ones.  NULL texts are empty.  Columns with the names of results are replaced.
     """
     some = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]"))
     sample = some.where(by_hash(F.lit(most / max(some.count(), 1)), "doc_id", "text")).toPandas()
-    shared = docs.sparkSession.sparkContext.broadcast(train_tagger(sorted(sample["text"])))  # some thousand weights
+    shared = docs.sparkSession.sparkContext.broadcast(train_tagger(sorted(sample["text"]), plain))  # some thousand weights
 
     def compute(rows: pa.RecordBatch) -> dict:
         texts = [t or "" for t in rows.column("text").to_pylist()]

@@ -53,6 +53,14 @@ def test_model_learns_the_regular_spans():
     assert sum(f == personal_data.regular_spans(t) for f, t in zip(found, texts[250:])) > 40
 
 
+def test_windows_without_a_span_come_from_all_texts(monkeypatch):
+    seen = []
+    monkeypatch.setattr(personal_data.Tagger, "fit", lambda self, x, y: seen.append(x))
+    numbers = [f"call +1 555 {i:07}" for i in range(150)]  # made up
+    personal_data.train_tagger([f"all {i} words" for i in range(200)] + numbers + [f"row # {i}" for i in range(200)])
+    assert (seen[0] == personal_data.classify("#")[0]).any()
+
+
 OPERATORS = {
     "toxicity": lambda d, labels: toxicity.score_toxicity(d, labels),
     "similarity": lambda d, labels: ngram_join.similar_documents(d),
