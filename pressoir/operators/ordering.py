@@ -9,10 +9,17 @@ combined to turn local row indexes into global positions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from pressoir.session import ship_package
 
 _PID = "_ord_pid"
 _LOCAL = "_ord_local"
@@ -55,39 +62,85 @@ def global_position(df: DataFrame, order: Sequence[Column | str], name: str = "p
     )
 
 
+def _differs(a: pa.RecordBatch, b: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    """Whether rows of ``a`` and ``b`` at the same place differ in ``keys``; NULL equals NULL and
+    NaN equals NaN, as in Spark's grouping."""
+    out = np.zeros(a.num_rows, bool)
+    for key in keys:
+        x, y = a.column(key), b.column(key)
+        both_missing = pc.and_(x.is_null(nan_is_null=True), y.is_null(nan_is_null=True))
+        same = pc.or_(pc.fill_null(pc.equal(x, y), False), pc.and_not(both_missing, pc.xor(x.is_null(), y.is_null())))
+        out |= ~same.to_numpy(zero_copy_only=False)
+    return out
+
+
+def _number_sorted(keys: Sequence[str], previous: Sequence[str], schema: T.StructType):
+    """A function for ``mapInArrow`` that numbers the sorted rows of a partition within their keys."""
+    arrow = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, seen, number, groups = None, 0, 0, 0
+        for batch in batches:
+            n = batch.num_rows
+            if not n:
+                continue
+            opens = np.ones(n, bool)
+            opens[1:] = _differs(batch.slice(1), batch.slice(0, n - 1), keys)
+            if before is not None:
+                opens[:1] = _differs(batch.slice(0, 1), before, keys)
+            at = np.arange(n)
+            numbers = at + 1 - np.maximum.accumulate(np.where(opens, at, -number))
+            shifted = []
+            for c in previous:
+                column = batch.column(c)
+                head = before.column(c) if before is not None else pa.nulls(1, column.type)
+                moved = pa.concat_arrays([head, column.slice(0, n - 1)])
+                shifted.append(pc.if_else(pa.array(opens), pa.nulls(n, column.type), moved))
+            leading = groups + np.cumsum(opens) == 1
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns, pa.array(seen + at), pa.array(numbers), pa.array(leading), *shifted], schema=arrow)
+            before, seen, number, groups = batch.slice(n - 1), seen + n, int(numbers[-1]), groups + int(opens.sum())
+
+    return run
+
+
 def positions_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                      name: str = "pos", previous: Sequence[str] = ()) -> DataFrame:
     """Add ``name``, the 1-based position of each row within its ``keys`` group, and for each
     column ``c`` in ``previous`` a column ``prev_c`` holding the value of the preceding row of
-    the same group (NULL for the first row), with a flag ``has_prev``.
+    the same group (NULL for the first row).
 
-    Rows are numbered globally (``global_position``); a group's first global position comes
-    from a partial aggregation, and the preceding row from an equi-join on ``g - 1``, a unique
-    key, so no step depends on how large one group is.
+    Rows are sorted once, by range, so a group of any size is spread over as many tasks as its rows
+    need.  Each range numbers its own rows.  Then a table of one row per range tells every range how
+    many rows of its first group came before it, and what the last of them held.
     """
-    keys = list(keys)
-    g = "_ord_g"
-    numbered = global_position(df, [*keys, *order], name=g)
-    firsts = numbered.groupBy(*keys).agg(F.min(g).alias("_ord_first"))
-    firsts = firsts.select(*[F.col(k).alias(f"_ord_fk_{k}") for k in keys], "_ord_first")
-    out = numbered.join(firsts, [F.col(k).eqNullSafe(F.col(f"_ord_fk_{k}")) for k in keys])
-    out = out.drop(*[f"_ord_fk_{k}" for k in keys])
-    out = out.withColumn(name, F.col(g) - F.col("_ord_first") + 1)
-    if previous:
-        prev = numbered.select(
-            (F.col(g) + 1).alias(g), F.lit(True).alias("_ord_hit"),
-            *[F.col(k).alias(f"_ord_pk_{k}") for k in keys],
-            *[F.col(c).alias(f"prev_{c}") for c in previous],
-        )
-        out = out.join(prev, g, "left")
-        same = F.col("_ord_hit").isNotNull()
-        for k in keys:
-            same = same & F.col(k).eqNullSafe(F.col(f"_ord_pk_{k}"))
-        out = out.withColumn("has_prev", F.coalesce(same, F.lit(False)))
-        for c in previous:
-            out = out.withColumn(f"prev_{c}", F.when(F.col("has_prev"), F.col(f"prev_{c}")))
-        out = out.drop("_ord_hit", *[f"_ord_pk_{k}" for k in keys])
-    return out.drop(g, "_ord_first")
+    keys, previous = list(keys), list(previous)
+    cols = order_columns([*keys, *order])
+    ranges = df.repartitionByRange(*cols).sortWithinPartitions(*cols).withColumn(_PID, F.spark_partition_id())
+    schema = T.StructType([*ranges.schema, T.StructField(_LOCAL, T.LongType()), T.StructField("_ord_n", T.LongType()),
+                           T.StructField("_ord_leading", T.BooleanType()),
+                           *(T.StructField(f"prev_{c}", df.schema[c].dataType) for c in previous)])
+    ship_package(df.sparkSession)
+    numbered = ranges.mapInArrow(_number_sorted(keys, previous, schema), schema).checkpoint()
+
+    key = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)])
+    edge = F.struct(key.alias("key"), F.col("_ord_n").alias("n"), *[F.col(c).alias(f"p{i}") for i, c in enumerate(previous)])
+    edges = numbered.groupBy(_PID).agg(F.max_by(edge, _LOCAL).alias("last"), F.min_by(key, _LOCAL).alias("first"))
+    so_far = F.sum("last.n").over(Window.partitionBy("last.key").orderBy(_PID))
+    by_range = Window.orderBy(_PID)
+    handed = (edges.withColumn("so_far", so_far)
+              .select(_PID, "first", F.lag(F.struct("last", "so_far")).over(by_range).alias("before"))
+              .where(F.col("before.last.key") == F.col("first"))
+              .select(_PID, F.col("before.so_far").alias("_ord_before"),
+                      *[F.col(f"before.last.p{i}").alias(f"_ord_p{i}") for i in range(len(previous))]))
+
+    out = numbered.join(F.broadcast(handed), _PID, "left")
+    before = F.when(F.col("_ord_leading"), F.col("_ord_before"))
+    for i, c in enumerate(previous):
+        first_here = before.isNotNull() & (F.col("_ord_n") == 1)
+        out = out.withColumn(f"prev_{c}", F.when(first_here, F.col(f"_ord_p{i}")).otherwise(F.col(f"prev_{c}")))
+    out = out.withColumn(name, F.col("_ord_n") + F.coalesce(before, F.lit(0)))
+    return out.select(*df.columns, name, *[f"prev_{c}" for c in previous])
 
 
 def top_k(df: DataFrame, k: int, order: Sequence[Column | str], name: str = "rank") -> DataFrame:

@@ -19,8 +19,8 @@ def collapse_repeats(df: DataFrame, keys: Sequence[str], order: Sequence[Column
     """Rows that start a run of equal ``value`` within each sequence (first row always kept);
     only adjacent repeats collapse.  ``pos`` is the row's position in the full sequence."""
     seq = positions_within(df, keys, order, name=pos, previous=[value])
-    keep = ~F.col("has_prev") | ~F.col(value).eqNullSafe(F.col(f"prev_{value}"))
-    return seq.where(keep).drop("has_prev", f"prev_{value}")
+    keep = (F.col(pos) == 1) | ~F.col(value).eqNullSafe(F.col(f"prev_{value}"))
+    return seq.where(keep).drop(f"prev_{value}")
 
 
 def occurs_in_first_n(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],

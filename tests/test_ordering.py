@@ -30,14 +30,14 @@ def test_positions_within_hot_key_and_previous_value(spark):
     rows = _rows()
     df = spark.createDataFrame(rows, "k long, v long, id long, s string").repartition(7)
     out = positions_within(df, ["k"], ["v", "id"], previous=["s"]).collect()
-    got = {r["id"]: (r["pos"], r["has_prev"], r["prev_s"]) for r in out}
+    got = {r["id"]: (r["pos"], r["prev_s"]) for r in out}
     by_key = {}
     for r in sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1], r[2])):
         by_key.setdefault(r[0], []).append(r)
     expected = {}
     for seq in by_key.values():
         for i, r in enumerate(seq):
-            expected[r[2]] = (i + 1, i > 0, seq[i - 1][3] if i > 0 else None)
+            expected[r[2]] = (i + 1, seq[i - 1][3] if i > 0 else None)
     assert got == expected
 
 
@@ -57,6 +57,22 @@ def test_top_k_ties_and_short_input(spark):
     assert got == [(1, "a"), (2, "b"), (3, "c")]
 
 
+def test_group_over_whole_ranges(spark):
+    """One group fills several ranges, another starts where they end, and values repeat NULL and NaN."""
+    rows = [(float("nan") if i < 400 else None if i < 500 else 1.0, i, None if i % 7 else i) for i in range(900)]
+    df = spark.createDataFrame(rows, "k double, v long, w long").repartition(9)
+    got = {r["v"]: (r["pos"], r["prev_w"]) for r in positions_within(df, ["k"], ["v"], previous=["w"]).collect()}
+    starts = {0, 400, 500}
+    expected = {i: (i - max(s for s in starts if s <= i) + 1, None if i in starts else rows[i - 1][2]) for i in range(900)}
+    assert got == expected
+
+
+def test_positions_take_one_sort_of_the_rows(spark):
+    df = spark.createDataFrame(_rows(), "k long, v long, id long, s string")
+    plan = positions_within(df, ["k"], ["v", "id"], previous=["s"])._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "rangepartitioning" not in plan  # sorted before, joined to a row per range
+
+
 def test_empty_input(spark):
     df = spark.createDataFrame([], "k long, v long")
     assert positions_within(df, ["k"], ["v"], previous=["v"]).count() == 0
