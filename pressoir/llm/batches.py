@@ -84,7 +84,8 @@ def make_rows(df: DataFrame, compute: Callable[[pa.RecordBatch], dict], fields:
         for batch in batches:
             for rows in text_slices(batch, text, size):
                 made = compute(rows)
-                yield pa.RecordBatch.from_arrays([pa.array(made[f.name], f.type) for f in arrow], schema=arrow)
+                yield pa.RecordBatch.from_arrays([made[f.name].cast(f.type) if isinstance(made[f.name], pa.Array) else
+                                                  pa.array(made[f.name], f.type) for f in arrow], schema=arrow)
 
     return df.mapInArrow(run, schema)
 
