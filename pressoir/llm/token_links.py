@@ -30,7 +30,7 @@ from pressoir.llm.words import sum_by_text
 from pressoir.session import run_dir
 
 #: Bytes of text whose documents share a range.
-RANGE_BYTES = 8 << 20
+RANGE_BYTES = 4 << 20
 
 _SPACE = "\\t\\n\\x0b\\x0c\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: Neither tokenizer has a token over the end of a piece: a piece ends before white space that follows
@@ -82,7 +82,7 @@ class PairEncoder:
     marks the start of a text by a space.
     """
 
-    MOST_PIECES = 400_000  # the table starts anew beyond that, to bound its memory
+    MOST_PIECES = 150_000  # the table starts anew beyond that, to bound its memory
 
     def __init__(self, spec: str, model: bytes):
         from sentencepiece import SentencePieceProcessor
