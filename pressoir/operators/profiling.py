@@ -7,13 +7,14 @@ equals the number of distinct rows.
 
 ``distinct_counts`` computes ``d`` for many column sets in one job with ``GROUPING SETS``: the
 rows are deduplicated, expanded once per set, grouped (with map-side partial aggregation) and
-only the per-set group counts reach the driver.  Searches go level by level and never expand a
-superset of a known superkey, whose ``d`` is already known to be the number of distinct rows.
+only the per-set group counts reach the driver.  Keys and dependencies are searched for with
+difference sets (``difference_sets``), so that few column sets are ever grouped over all rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from itertools import combinations
 
 import numpy as np
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pressoir.operators import difference_sets
+
 
 def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -81,121 +84,42 @@ def candidate_key_check(df: DataFrame, x: Sequence[str]) -> tuple[bool, int, boo
     return is_super, n_smaller, is_super and n_smaller == 0
 
 
-class _LevelSearch:
-    """Level-wise distinct counts with superkey pruning.
-
-    The table's distinct rows are computed once and cached for all the levels' jobs (``d`` only
-    depends on distinct rows); ``close`` releases them.
-    """
-
-    def __init__(self, df: DataFrame):
-        self.df = df.distinct().persist()
-        self.cols = list(df.columns)
-        self.all = frozenset(self.cols)
-        self.d: dict[frozenset, int] = {}
-        self.d_all = self.df.count()
-        self.superkeys: list[frozenset] = []
-
-    def counts(self, sets) -> dict[frozenset, int]:
-        return distinct_counts(self.df, sets, rows_are_distinct=True)
-
-    def close(self) -> None:
-        self.df.unpersist()
-
-    def contains_superkey(self, s: frozenset) -> bool:
-        return any(k <= s for k in self.superkeys)
-
-    def level(self, size: int) -> list[frozenset]:
-        sets = [frozenset(c) for c in combinations(self.cols, size)]
-        todo = []
-        for s in sets:
-            if self.contains_superkey(s):
-                self.d[s] = self.d_all
-            else:
-                todo.append(s)
-        self.d.update(self.counts(todo))
-        for s in todo:
-            if self.d[s] == self.d_all:
-                self.superkeys.append(s)
-        return sets
-
-
-def _sorted(s: Iterable[str]) -> list[str]:
-    return sorted(s)
+@contextmanager
+def _evidence(df: DataFrame) -> Iterator[difference_sets.Evidence]:
+    found = difference_sets.Evidence(df)
+    try:
+        yield found
+    finally:
+        found.close()
 
 
 def discover_dependencies(df: DataFrame, max_lhs: int = 3) -> list[tuple[list[str], list[str]]]:
     """Every non-empty column set of at most ``max_lhs`` columns with the columns outside it
     that it determines (non-minimal sets included)."""
-    search = _LevelSearch(df)
-    n = len(search.cols)
-    top = min(max_lhs, n)
-    try:
-        for size in range(1, min(top + 1, n) + 1):
-            search.level(size)
-    finally:
-        search.close()
-    out = []
-    for size in range(1, top + 1):
-        for c in combinations(search.cols, size):
-            x = frozenset(c)
-            det = [a for a in search.cols if a not in x and search.d[x | {a}] == search.d[x]]
-            if det:
-                out.append((_sorted(x), _sorted(det)))
+    n = len(df.columns)
+    with _evidence(df) as evidence:
+        least = difference_sets.find_determinants(evidence, range(n), max_lhs)
+        out = []
+        for chosen in (c for size in range(1, min(max_lhs, n) + 1) for c in combinations(range(n), size)):
+            x = sum(1 << i for i in chosen)
+            fixed = sum(1 << a for a, sets in least.items() if not x >> a & 1 and any(s & x == s for s in sets))
+            if fixed:
+                out.append((evidence.names_of(x), evidence.names_of(fixed)))
     return out
 
 
 def discover_superkeys(df: DataFrame, max_size: int = 3) -> list[tuple[list[str], int]]:
     """Proper non-empty column sets of at most ``max_size`` columns that are superkeys."""
-    search = _LevelSearch(df)
-    n = len(search.cols)
-    out = []
-    try:
-        for size in range(1, min(max_size, n - 1) + 1):
-            for s in search.level(size):
-                if search.d[s] == search.d_all:
-                    out.append((_sorted(s), size))
-    finally:
-        search.close()
-    return out
+    keys, columns = [set(k) for k, _ in discover_keys(df)], df.columns
+    return [(sorted(c), size) for size in range(1, min(max_size, len(columns) - 1) + 1)
+            for c in combinations(columns, size) if any(k <= set(c) for k in keys)]
 
 
 def discover_keys(df: DataFrame) -> list[tuple[list[str], int]]:
-    """All minimal keys, smallest first; the full column set when no proper subset is one.
-
-    A column whose removal from the full set loses the superkey property belongs to every key
-    (it is essential), so the level-wise search runs only over supersets of the essential
-    columns, with the usual pruning of supersets of superkeys.
-    """
-    search = _LevelSearch(df)
-    cols = search.cols
-    n = len(cols)
-    if n == 1:
-        search.close()
-        return [(cols, 1)]
-    keys: list[frozenset] = []
-    try:
-        minus_one = {c: search.all - {c} for c in cols}
-        search.d.update(search.counts(minus_one.values()))
-        essential = frozenset(c for c, s in minus_one.items() if search.d[s] != search.d_all)
-        rest = [c for c in cols if c not in essential]
-        for extra in range(0 if essential else 1, len(rest) + 1):
-            sets = [essential | frozenset(c) for c in combinations(rest, extra)]
-            sets = [s for s in sets if len(s) < n]
-            todo = [s for s in sets if not search.contains_superkey(s)]
-            if not todo:
-                break
-            search.d.update(search.counts([s for s in todo if s not in search.d]))
-            for s in todo:
-                if search.d[s] == search.d_all:
-                    search.superkeys.append(s)
-                    keys.append(s)
-    finally:
-        search.close()
-    if not keys:
-        keys = [search.all]
-    ranked = sorted(keys, key=lambda k: (len(k), ",".join(_sorted(k))))
-    return [(_sorted(k), len(k)) for k in ranked]
+    """All minimal keys, smallest first; the full column set when no proper subset is one."""
+    with _evidence(df) as evidence:
+        found = [evidence.names_of(x) for x in difference_sets.find_keys(evidence)]
+    return [(k, len(k)) for k in sorted(found, key=lambda k: (len(k), ",".join(k)))]
 
 
 def minimal_dependencies(df: DataFrame, targets: Iterable[str], superkeys: Sequence[frozenset],
