@@ -17,8 +17,6 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from itertools import combinations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -122,42 +120,17 @@ def discover_keys(df: DataFrame) -> list[tuple[list[str], int]]:
     return [(k, len(k)) for k in sorted(found, key=lambda k: (len(k), ",".join(k)))]
 
 
-def minimal_dependencies(df: DataFrame, targets: Iterable[str], superkeys: Sequence[frozenset],
-                         sample_rows: int = 20_000) -> dict[frozenset, set[str]]:
+def minimal_dependencies(df: DataFrame, targets: Iterable[str], superkeys: Sequence[frozenset]) -> dict[frozenset, set[str]]:
     """For each column in ``targets``, the smallest column sets of any size that determine it, but
-    for sets that hold one of ``superkeys``.
-
-    A set that fails to determine a column in some rows fails in all, so about ``sample_rows``
-    distinct rows, picked by hash, rule most sets out on the driver.  What they leave is counted
-    on all rows, one job for the sets of a size.
-    """
-    cols, targets = list(df.columns), set(targets)
-    rows = df.distinct().persist()
-    share = min(1.0, sample_rows / max(rows.count(), 1))
-    sample = rows.where(F.pmod(F.xxhash64(*cols), F.lit(1 << 30)) < share * (1 << 30)).toPandas()
-    codes = {c: pd.factorize(sample[c], use_na_sentinel=False)[0] for c in cols}
-    groups = {frozenset(): np.zeros(len(sample), np.int64)}
-    found: dict[frozenset, set[str]] = {}
-    try:
-        for size in range(1, len(cols)):
-            above, left = {}, {}
-            for chosen in combinations(cols, size):
-                x = frozenset(chosen)
-                if any(k <= x for k in superkeys) or x - {chosen[-1]} not in groups:
-                    continue
-                code = codes[chosen[-1]]
-                above[x] = np.unique(groups[x - {chosen[-1]}] * (code.max(initial=0) + 1) + code, return_inverse=True)[1]
-                open_targets = {a for a in targets - x if not any(a in det and y < x for y, det in found.items())}
-                n = above[x].max(initial=0) + 1
-                first = np.zeros(n, np.int64)
-                first[above[x]] = np.arange(len(sample))
-                left[x] = {a for a in open_targets if (codes[a] == codes[a][first[above[x]]]).all()}
-            groups = above
-            d = distinct_counts(rows, [s for x, det in left.items() if det for s in (x, *(x | {a} for a in det))],
-                                rows_are_distinct=True)
-            found |= {x: good for x, det in left.items() if (good := {a for a in det if d[x] == d[x | {a}]})}
-    finally:
-        rows.unpersist()
+    for sets that hold one of ``superkeys``."""
+    with _evidence(df) as evidence:
+        numbers = [evidence.columns.index(t) for t in targets]
+        least = difference_sets.find_determinants(evidence, numbers, len(evidence.columns))
+        found: dict[frozenset, set[str]] = {}
+        for a, sets in least.items():
+            for x in (frozenset(evidence.names_of(s)) for s in sets if s):
+                if not any(k <= x for k in superkeys):
+                    found.setdefault(x, set()).add(evidence.columns[a])
     return found
 
 
