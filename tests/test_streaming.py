@@ -8,6 +8,7 @@ import json
 import os
 
 from pressoir.plans import adverts
+from pressoir.streaming import state as streaming_state
 from pressoir.streaming.adverts import ingest_advert_pages
 from pressoir.streaming.library import ingest_library_responses
 
@@ -61,3 +62,27 @@ def test_library_stream_keeps_the_newest_record(spark, tmp_path):
                   (4, "library", t, 200, "{bad")], schema, tmp_path, "b")
     state = ingest_library_responses(spark, str(tmp_path / "source"), *args).collect()
     assert [(r["recordid"], r["reservations"], r["response_id"]) for r in state] == [("r", 20, 2)]
+
+
+def test_merged_parts_hold_every_batch(spark, tmp_path, monkeypatch):
+    """Batches with gaps, repeats and a stop before a merge; a read opens few of them."""
+    monkeypatch.setattr(streaming_state, "FANOUT", 3)
+    schema = spark.createDataFrame([], "k long, at long, v string").schema
+    args = schema, "k", ["at", "v"]
+    latest = {}
+    for batch in [*range(14), 4, 20]:
+        rows = [(k, (7 * batch + 5 * k) % 23, f"{batch}.{k}") for k in range(batch % 3, 9, 2)]
+        for k, at, v in rows:
+            latest[k] = max(latest.get(k, (-1, "")), (at, v))
+        streaming_state.write_part(spark, str(tmp_path), (0, batch), spark.createDataFrame(rows, schema))
+        if batch not in (5, 8):
+            streaming_state.compact(spark, str(tmp_path), *args)
+    got = {r["k"]: (r["at"], r["v"]) for r in streaming_state.read_state(spark, str(tmp_path), *args).collect()}
+    assert got == latest
+    parts = streaming_state.parts_to_read(streaming_state._finished(spark, str(tmp_path)))
+    assert parts == [(0, 12), (0, 13), (0, 20), (1, 3), (2, 0)]
+
+
+def test_a_thousand_batches_are_few_parts():
+    finished = {(level, n) for level in range(4) for n in range(1234 // 10 ** level)}
+    assert len(streaming_state.parts_to_read(finished)) == 1 + 2 + 3 + 4
