@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pressoir.llm.batches import add_columns, text_bytes
+from pressoir.llm.columns import set_aside
 from pressoir.llm.words import IS_SPACE, find_words, hash_ranges, hash_windows, mix, sum_by_text
 from pressoir.sources.tables import read_table
 
@@ -131,6 +132,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """
     votes_of = votes()
     names = [f"_vote{i}" for i in range(len(votes_of))]
+    hidden = [*names, "_upper", "_letters", "_plain", "_ends"]
+    docs, name_back = set_aside(docs, hidden)
     counted = add_columns(docs, count_text, COUNTS).withColumns(dict(zip(names, votes_of)))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     found = counted.groupBy(*names).count().collect()  # 3 ** len(names) rows at most
@@ -139,11 +142,10 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     lookup = docs.sparkSession.createDataFrame(
         [(*map(int, p), float(q)) for p, q in zip(patterns, quality)],
         ", ".join(f"{n} int" for n in names) + ", quality double")
-    hidden = [c for c in counted.columns if c.startswith("_vote")] + ["_upper", "_letters", "_plain", "_ends"]
-    return (counted.drop("quality").join(F.broadcast(lookup), names)
-            .withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & (F.col("quality") >= 0.5))
-            .drop(*hidden))
+    return name_back(counted.drop("quality").join(F.broadcast(lookup), names)
+                     .withColumn("base_failed", failed)
+                     .withColumn("kept", ~failed & (F.col("quality") >= 0.5))
+                     .drop(*hidden))
 
 
 def document_quality(spark: SparkSession, base: str) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pressoir.llm.columns import set_aside
 from pressoir.llm.words import WORD
 from pressoir.session import run_dir
 from pressoir.sources.tables import read_table
@@ -102,6 +103,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     results are replaced.
     """
     folder = run_dir(docs.sparkSession, "mixing")
+    docs, name_back = set_aside(docs, ("_source", "_hash", "_of", "_whole", "_cut"))
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
     results = ("size", "source_size", "target", "copies")
     sized = docs.drop(*results).withColumns({"size": size, "_hash": F.xxhash64("doc_id", "text")})
@@ -118,9 +120,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
         "_cut", F.when(F.col("target") > F.col("_whole") * F.col("source_size"), F.col("_cut")).otherwise(0))
     plan = _write(found.select("_source", "source_size", "target", "_whole", "_cut"), f"{folder}/plan")
     once_more = F.when(_prefix(LEVELS) < F.col("_cut"), 1).otherwise(0)
-    return (sized.join(plan, F.col("source").eqNullSafe(F.col("_source")))
-            .withColumn("copies", (F.col("_whole") + once_more).cast("int"))
-            .drop("_source", "_hash", "_whole", "_cut"))
+    return name_back(sized.join(plan, F.col("source").eqNullSafe(F.col("_source")))
+                     .withColumn("copies", (F.col("_whole") + once_more).cast("int"))
+                     .drop("_source", "_hash", "_whole", "_cut"))
 
 
 def document_mix(spark: SparkSession, base: str) -> DataFrame:

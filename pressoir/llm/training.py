@@ -34,7 +34,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: Column, most: int
     for value, n in known.groupBy("label").count().collect():  # a label has few values
         share = F.when(F.col("label") == value, most / n).otherwise(share)
     chosen = F.broadcast(known.where(by_hash(share, "_id")))  # about ``most`` rows for each label
-    found = docs.join(chosen, docs["doc_id"] == chosen["_id"]).where("text IS NOT NULL")
+    found = docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("_id")).where("text IS NOT NULL")
     return found.select("_id", "text", "label").toPandas().sort_values(["_id", "text"], ignore_index=True)
 
 

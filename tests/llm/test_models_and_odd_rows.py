@@ -81,6 +81,28 @@ def test_odd_rows_and_empty_tables(name, odd_docs, labels):
     assert OPERATORS[name](odd_docs.limit(0), labels.limit(0)).collect() == []
 
 
+@pytest.mark.parametrize("name", ["toxicity", "quality", "grades", "mixing"])
+def test_further_columns_come_through(name, odd_docs, labels):
+    names = ["label", "_id", "_source", "_hash", "_upper", "_vote0", "_cut"]
+    named = odd_docs.drop("_hash").selectExpr("*", *(f"concat('{n} of ', coalesce(doc_id, 0)) AS `{n}`" for n in names))
+    rows = OPERATORS[name](named, labels).collect()
+    assert len(rows) == odd_docs.count()
+    assert all(r[n] == f"{n} of {r['doc_id'] or 0}" for r in rows for n in names)
+
+
+def test_sources_get_their_weights(spark):
+    """Sources a, b, c, d and NULL weigh 3, 1, 2, 3 and 1; a and d are too small for their share."""
+    words = {"a": 40, "b": 700, "c": 900, "d": 60, None: 300}
+    docs = spark.createDataFrame([(i, "word " * 5, s) for s, n in words.items() for i in range(n // 5)],
+                                 "doc_id long, text string, source string")
+    found = {r[0]: (r[1], r[2]) for r in source_mixing.mix_sources(docs).groupBy("source").agg(
+        {"target": "max", "copies": "sum"}).select("source", "max(target)", "sum(copies)").collect()}
+    # 3000 words in all: 80 and 120 at twice their size, then 2800 by 1, 2 and 1, of which NULL takes 600.
+    expected = {"a": 80, "d": 120, None: 600, "b": 2200 / 3, "c": 4400 / 3}
+    assert {s: round(target, 6) for s, (target, _) in found.items()} == {s: round(t, 6) for s, t in expected.items()}
+    assert all(abs(5 * taken - expected[s]) <= 10 for s, (_, taken) in found.items())
+
+
 def test_near_duplicates_go_row_by_row(spark, tmp_path):
     one, other, third, fourth = (" ".join(f"{start}{i}" for i in range(60)) for start in "abcd")
     rows = [(1, one), (5, one + " end"), (5, other), (7, third), (7, third), (None, fourth), (None, fourth), (None, one)]
