@@ -16,6 +16,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
 
@@ -31,6 +32,8 @@ from pressoir.session import run_dir
 
 #: Bytes of text whose documents share a range.
 RANGE_BYTES = 4 << 20
+#: Most pieces that are encoded as one text.
+JOINED = 500
 
 _SPACE = "\\t\\n\\x0b\\x0c\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
 #: Neither tokenizer has a token over the end of a piece: a piece ends before white space that follows
@@ -67,6 +70,32 @@ class Vocabulary:
         return same
 
 
+def _encode_pieces(pieces: list[str], size: np.ndarray, encode: Callable[[list[str]], list[list[int]]],
+                   vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all ``pieces`` (``size`` bytes each) in turn, and how many each has.
+
+    Up to ``JOINED`` pieces are encoded as one text and told apart by the lengths of their tokens.  Where
+    these don't add up, as for letters that a tokenizer replaces, each piece is encoded alone.
+    """
+    closes = np.fromiter((p[-1].isspace() for p in pieces), bool, len(pieces))  # white space would join the next piece
+    closes[JOINED - 1::JOINED] = closes[-1] = True
+    until = np.flatnonzero(closes) + 1
+    spans = list(zip([0, *until[:-1].tolist()], until.tolist()))
+    ids, count = [], []
+    for found, (a, b) in zip(encode(["".join(pieces[a:b]) for a, b in spans]), spans):
+        own, ends = np.array(found, np.int64), np.cumsum(size[a:b])
+        reached = np.concatenate([[0], np.cumsum(vocabulary.size[own])])
+        n = np.searchsorted(reached, ends)
+        if reached[-1] == ends[-1] and (reached[n] == ends).all():
+            count.append(np.diff(n, prepend=0))
+        else:
+            alone = encode(pieces[a:b])
+            own = np.fromiter(chain.from_iterable(alone), np.int64)
+            count.append(np.fromiter(map(len, alone), np.int64, len(alone)))
+        ids.append(own)
+    return np.concatenate(ids), np.concatenate(count)
+
+
 def _bytes_of_letters() -> dict[str, int]:
     """The letters by which byte-level tokenizers write bytes: printable Latin ones stand for
     themselves, the others follow from U+0100 on."""
@@ -107,13 +136,10 @@ class PairEncoder:
     def _learn(self, pieces: list[str]) -> None:
         """Encode and link new pieces."""
         data, _, size = _flat([p.encode() for p in pieces])
-        found_a = [e.ids for e in self._a.encode_batch_fast(pieces, add_special_tokens=False)]
-        # An x before the piece keeps the model from adding a space of its own to it.
-        found_b = [ids[self._lead:] for ids in self._b.encode(["x" + p for p in pieces], num_threads=1)]
-        count, ids = [], []
-        for found in (found_a, found_b):
-            count.append(np.fromiter(map(len, found), np.int64, len(found)))
-            ids.append(np.fromiter(chain.from_iterable(found), np.int64))
+        first = lambda texts: [e.ids for e in self._a.encode_batch_fast(texts, add_special_tokens=False)]
+        # An x before a text keeps the model from adding a space of its own to it.
+        second = lambda texts: [ids[self._lead:] for ids in self._b.encode(["x" + t for t in texts], num_threads=1)]
+        ids, count = zip(_encode_pieces(pieces, size, first, self._tokens_a), _encode_pieces(pieces, size, second, self._tokens_b))
         good = self._tokens_a.spells(ids[0], count[0], data, size) & self._tokens_b.spells(ids[1], count[1], data, size)
         a, b = (i[np.repeat(good, n)] for i, n in zip(ids, count))
         n_a, n_b = (n * good for n in count)
