@@ -32,25 +32,31 @@ from pressoir.sources.tables import read_table
 #: Ranks are given within parts of about so many pieces of one length.
 PART_ROWS = 1000
 _RANK_BITS = 44
+#: Numbers of groups to plan with, and the share of a sequence (one in so many) up to which pieces are small.
+#: Many groups lose less by rounding; few leave less over.  Which suits best depends on the lengths.
+SETTINGS = [(12, 5), (48, 5), (100, 4), (200, 3)]
 
 
 def fewest_sequences(uses: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """How often to use each combination, fractions allowed, to place the ``wanted`` pieces of each
     size in the fewest sequences.  A row of ``uses`` has a combination's pieces of each size; each
-    size alone must be among them.  Simplex method; Bland's rule keeps it from going in circles."""
+    size alone must be among them.  Simplex method: the combination that saves most comes in, or after
+    a step without gain the first that saves any (Bland's rule), which keeps it from going in circles."""
     share, alone = wanted / wanted.sum(), np.flatnonzero(uses.sum(1) == 1)
-    basis = alone[np.argsort(uses[alone].argmax(1))]
+    basis, gained = alone[np.argsort(uses[alone].argmax(1))], True
     while True:
         chosen = uses[basis].T
         times = np.linalg.solve(chosen, share)
-        better = np.flatnonzero(uses @ np.linalg.solve(chosen.T, np.ones(len(share))) > 1 + 1e-9)
-        if not len(better):
+        worth = uses @ np.linalg.solve(chosen.T, np.ones(len(share)))
+        if worth.max() <= 1 + 1e-9:
             break
-        change = np.linalg.solve(chosen, uses[better[0]])
+        new = worth.argmax() if gained else (worth > 1 + 1e-9).argmax()
+        change = np.linalg.solve(chosen, uses[new])
         falling = np.flatnonzero(change > 1e-9)
         lasts = times[falling] / change[falling]
         first = falling[lasts <= lasts.min() + 1e-13]
-        basis[first[basis[first].argmin()]] = better[0]
+        basis[first[basis[first].argmin()]] = new
+        gained = lasts.min() > 1e-13
     out = np.zeros(len(uses))
     out[basis] = times * wanted.sum()
     return out
@@ -140,6 +146,19 @@ class Plan:
                     self._free(space, sequence + used, free - used)
 
 
+def best_plan(counts: dict[int, int], capacity: int) -> Plan:
+    """The plan with the fewest sequences among those of all ``SETTINGS``; the first that needs no more
+    than the tokens fill ends the search."""
+    best, fewest = None, -(-sum(length * n for length, n in counts.items()) // capacity)
+    for groups, small in SETTINGS:
+        plan = Plan(counts, capacity, groups, small)
+        if best is None or plan.sequences < best.sequences:
+            best = plan
+        if best.sequences == fewest:
+            break
+    return best
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int) -> DataFrame:
     """Every text's ids with ``end_id`` after them, cut every ``capacity`` ids: ``doc_id``,
     ``piece``, ``start``, ``length`` and ``ids_crc32`` (of the ids as little-endian 32-bit)."""
@@ -188,7 +207,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_id
     made.write.parquet(path)
     pieces = docs.sparkSession.read.schema(made.schema).parquet(path)
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}  # capacity rows at most
-    places = np.array(sorted(Plan(counts, capacity).places), np.int64).reshape(-1, 4)
+    places = np.array(sorted(best_plan(counts, capacity).places), np.int64).reshape(-1, 4)
     keys = (places[:, 0] << _RANK_BITS) + places[:, 1]
 
     def look_up(batches):

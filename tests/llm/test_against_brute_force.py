@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
+from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -125,6 +127,9 @@ def test_packing(docs, texts):
     for i, pieces in rows.sort_values("piece").groupby("doc_id"):
         n = len(whole.encode(texts[i], add_special_tokens=False).ids) + 1
         assert pieces.length.tolist() == [min(512, n - k) for k in range(0, n, 512)]
+        assert pieces.start.tolist() == list(range(0, n, 512))
+        ids = np.array([*whole.encode(texts[i], add_special_tokens=False).ids, 1], "<u4")
+        assert pieces.ids_crc32.tolist() == [zlib.crc32(ids[k:k + 512].tobytes()) for k in range(0, n, 512)]
     for _, pieces in rows.groupby("sequence_id"):
         assert pieces.offset.tolist() == [0, *pieces.length.cumsum()[:-1]] and pieces.length.sum() <= 512
     assert rows.sequence_id.nunique() <= 1.05 * rows.length.sum() / 512 + 1
@@ -133,7 +138,27 @@ def test_packing(docs, texts):
 @pytest.mark.parametrize("counts, fewest", [({2089: 1000, 1024: 1000, 942: 1000}, 1000),
                                             ({3000: 1000, 1100: 10, 1096: 990}, 1004)])
 def test_few_frequent_lengths_fill_the_fewest_sequences(counts, fewest):
-    assert packing.Plan(counts, 4096).sequences == fewest
+    assert packing.best_plan(counts, 4096).sequences == fewest
+
+
+def best_fit(lengths: list[int], capacity: int) -> int:
+    """Sequences that plain best-fit opens, longest piece first."""
+    spaces, opened = [], 0
+    for length in sorted(lengths, reverse=True):
+        at = bisect_left(spaces, length)
+        if at == len(spaces):
+            spaces.append(capacity)
+            opened += 1
+        insort(spaces, spaces.pop(at) - length)
+    return opened
+
+
+@pytest.mark.parametrize("draw", [lambda d: d.integers(1, 4097, 20000), lambda d: d.integers(1100, 2001, 20000),
+                                  lambda d: d.normal(1500, 400, 20000).clip(1, 4096).astype(int),
+                                  lambda d: d.integers(830, 1001, 20000)])
+def test_broad_lengths_need_hardly_more_sequences_than_best_fit(draw):
+    lengths = draw(np.random.default_rng(2)).tolist()
+    assert packing.best_plan(Counter(lengths), 4096).sequences <= 1.01 * best_fit(lengths, 4096)
 
 
 def test_regular_personal_data():
