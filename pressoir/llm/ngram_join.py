@@ -31,6 +31,8 @@ VALUES = BANDS * ROWS
 STEP = 16
 #: Documents in a block of a large bucket, about.
 BLOCK = 256
+#: Bits of the map that says which documents have candidates: 8 MB.
+MAP_BITS = 1 << 26
 
 _FACTORS = mix(np.arange(1, VALUES + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 _SHIFTS = mix(np.arange(1001, VALUES + 1001, dtype=np.uint64)).astype(np.uint32)
@@ -111,6 +113,19 @@ def candidates(keys: DataFrame) -> DataFrame:
     return keys.join(first, ["band", "key"])
 
 
+def maybe_among(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without most of the rows whose ``doc_id`` isn't in ``ids``, so that their texts need no
+    shuffle.  Every task gets a map with a bit for each hashed id.  The map's size is fixed: beyond some
+    ten million ids it lets more and more other rows through, which a join must remove anyway."""
+    per_row = 8 * 4096  # what one bitmap of Spark's holds
+    hashed = F.pmod(F.xxhash64("doc_id"), F.lit(MAP_BITS)).alias("_bit")
+    maps = (ids.select(hashed).groupBy(F.expr(f"_bit div {per_row}").alias("_map"))
+            .agg(F.bitmap_construct_agg(F.col("_bit") % per_row).alias("_bits")))
+    byte = F.expr(f"int(conv(hex(substring(_bits, int(_bit % {per_row} div 8) + 1, 1)), 16, 10))")
+    return (docs.select("*", hashed).withColumn("_map", F.expr(f"_bit div {per_row}")).join(F.broadcast(maps), "_map")
+            .where(F.getbit(byte, F.col("_bit") % 8) == 1).select(*docs.columns))
+
+
 def deal_blocks(members: DataFrame) -> DataFrame:
     """One row per member and pair of blocks (``x`` <= ``y``) that its own block, ``block``, is in."""
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
@@ -197,7 +212,8 @@ def similar_documents(docs: DataFrame, threshold: float = 0.8, tolerance: float
     classes = written(leaders.groupBy("doc_id").agg(F.min(F.struct("c1", "copies", "print")).alias("c"))
                       .select("doc_id", "c.c1", "c.copies", "c.print"), "classes")
     members = written(deal_blocks(candidates(band_keys(classes))), "members")
-    payload = (members.join(classes, "doc_id").join(known.join(members.select("doc_id").distinct(), "doc_id"), "doc_id")
+    texts = maybe_among(known, members)
+    payload = (members.join(classes, "doc_id").join(texts.join(members.select("doc_id").distinct(), "doc_id"), "doc_id")
                .select("band", "key", "x", "y", "block", "doc_id", "c1", "copies", "print", "text"))
 
     def compare(group: pa.Table) -> pa.Table:

@@ -69,6 +69,13 @@ def test_similar_documents(docs, texts):
     assert all(r.class_id == r.doc_id for r in rows.values() if not r.n_links)
 
 
+def test_map_of_ids_loses_none(spark):
+    ids = spark.range(0, 90000, 3).withColumnRenamed("id", "doc_id")
+    docs = spark.range(90000).selectExpr("id AS doc_id", "'text' AS text")
+    kept = {r.doc_id for r in ngram_join.maybe_among(docs, ids).collect()}
+    assert kept >= set(range(0, 90000, 3)) and len(kept) < 30200
+
+
 @pytest.mark.parametrize("length", [13, 7, 9])
 def test_repeated_spans(docs, texts, length):
     first = {}
