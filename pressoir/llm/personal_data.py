@@ -1,12 +1,14 @@
 """Finding e-mail addresses, IP addresses, card numbers and phone numbers in whole texts.
 
 Fixed patterns find the regular forms.  A character model (``span_tagger``) learns from the spans
-they mark in a sample of the texts, with what surrounds them, and adds spans of a similar look.
-Personal data of these kinds holds a digit or an @, so the model looks around those characters only.
+they mark in a sample of the texts, with what surrounds them, and from invented addresses with signs
+spelt out, as in ``name [at] host (dot) org``.  It adds spans of a similar look.  Personal data of these
+kinds holds a digit, an @ or a sign in brackets, so the model looks around those only.
 """
 
 from __future__ import annotations
 
+import random
 import re
 
 import numpy as np
@@ -29,7 +31,12 @@ _EMAIL = re.compile(rf"(?<![A-Za-z0-9._%+-]){_ADDRESS}")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_SIGN = re.compile("[0-9@]")
+_SPELT_AT = r"[\[({<] ?(?:at|AT) ?[\])}>]"
+_SIGN = re.compile(rf"[0-9@]|{_SPELT_AT}|[\[({{<] ?(?:dot|DOT) ?[\])}}>]")
+_ALTERED = re.compile(rf"[\w.%+-]+ ?(?:@|{_SPELT_AT}) ?\w.*\w", re.S)
+#: Ways to write the signs of an address in training; the first is the regular one.
+_AT_FORMS = ["@", " [at] ", "[at]", " (at) ", "(at)", " {at} ", " <at> ", " [AT] "]
+_DOT_FORMS = [".", ".", " [dot] ", "[dot]", " (dot) ", "(dot)"]
 
 
 def passes_luhn(digits: str) -> bool:
@@ -58,18 +65,38 @@ def regular_spans(text: str) -> list[Span]:
 
 
 def cells_to_read(text: str) -> np.ndarray:
-    """Cells of the text with a digit or an @, and those beside them."""
+    """Cells of the text with a digit, an @ or a sign in brackets, and those beside them."""
     at = {m.start() // STEP for m in _SIGN.finditer(text)}
     return np.array(sorted({c + d for c in at for d in (-1, 0, 1) if 0 <= (c + d) * STEP < len(text)}), np.int64)
 
 
-def train_tagger(texts: list[str], plain: float = 1) -> Tagger:
-    """A model of the regular spans in ``texts``.  For each window with a span it learns from ``plain``
-    windows without one, and from 100 at least, drawn from all texts."""
+def altered_addresses(texts: list[str], number: int) -> list[tuple[str, Span]]:
+    """Pieces of the texts with an invented address, made of their own words, put between two words."""
+    draw, out = random.Random(17), []
+    spoken = [words for t in texts if len(words := re.findall(r"[^\W\d_]+", t[:10000])) > 3]
+    for _ in range(number if spoken else 0):
+        words = draw.choice(spoken)
+        at = draw.randrange(len(words))
+        name, host = draw.choice(words), draw.choice(words)
+        if draw.random() < 0.4:
+            name += draw.choice("._-") + draw.choice(words)
+        ending = draw.choice(["com", "org", "net", "example", "fr", "de"])
+        address = f"{name}{draw.choice(_AT_FORMS)}{host}{draw.choice(_DOT_FORMS)}{ending}"
+        before = "".join(w + " " for w in words[max(at - 8, 0):at])
+        after = draw.choice(["", ".", *(mark + " ".join(words[at:at + 8]) for mark in (" ", " ", ", ", ". ", "\n"))])
+        out.append((before + address + after, (0, len(before), len(before) + len(address))))
+    return out
+
+
+def train_tagger(texts: list[str], plain: float = 1, altered: int = 600) -> Tagger:
+    """A model of the regular spans in ``texts`` and of ``altered`` invented addresses.  For each window
+    with a span it learns from ``plain`` windows without one, and from 100 at least, drawn from all texts."""
     tagger, x, y = Tagger(len(KINDS)), [], []
-    for text in texts:
+    labelled = [(text, regular_spans(text)) for text in texts]
+    labelled += [(text, [span]) for text, span in altered_addresses(texts, altered)]
+    for text, spans in labelled:
         tags = np.zeros(len(text), np.int64)
-        for kind, start, end in regular_spans(text):
+        for kind, start, end in spans:
             tags[start:end] = 2 * kind + 2
             tags[start] = 2 * kind + 1
         cells = cells_to_read(text)
@@ -89,8 +116,13 @@ def _plausible(text: str, span: Span) -> bool:
     """Whether a span that only the model sees has the parts that its kind can't do without."""
     kind, start, end = span
     part = text[start:end]
-    digits = sum(c in "0123456789" for c in part)
-    return "@" in part and digits < len(part) and len(part) >= 6 if kind == 0 else digits >= (4, 13, 9)[kind - 1]
+    if kind == 0:
+        return _ALTERED.fullmatch(part) is not None
+    numbers = re.findall("[0-9]+", part)
+    digits = "".join(numbers)
+    if kind == 1:
+        return len(numbers) == 4 and all(len(n) <= 3 and int(n) <= 255 for n in numbers)
+    return 13 <= len(digits) <= 19 and passes_luhn(digits) if kind == 2 else 9 <= len(digits) <= 15
 
 
 def spell(spans: list[Span]) -> str:
@@ -101,10 +133,12 @@ def find_personal_data(docs: DataFrame, most: int = 3000, plain: float = 1) -> D
     """``docs`` with the number of regular spans of each kind (``n_email`` ...), ``base_spans`` and
     ``spans``: the regular ones, and these with the model's, as ``kind:start:end`` in code points.
 
-    The model learns from about ``most`` of the texts that hold a digit or an @: from all windows with a
-    span, and ``plain`` times as many without one.  Its spans never overlap regular ones.  NULL texts are empty.  Columns with the names of results are replaced.
+    The model learns from about ``most`` of the texts that hold a digit, an @ or a sign in brackets: from all
+    windows with a span, and ``plain`` times as many without one.  Its spans never overlap regular ones.
+    NULL texts are empty; repeated rows get the same spans; texts of any length are read whole; an empty
+    table gives no rows.  Columns with the names of results are replaced.
     """
-    some = docs.select("doc_id", "text").where(F.col("text").rlike("[0-9@]"))
+    some = docs.select("doc_id", "text").where(F.col("text").rlike(_SIGN.pattern))
     sample = some.where(by_hash(F.lit(most / max(some.count(), 1)), "doc_id", "text")).toPandas()
     shared = docs.sparkSession.sparkContext.broadcast(train_tagger(sorted(sample["text"]), plain))  # some thousand weights
 

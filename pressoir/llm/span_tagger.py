@@ -1,8 +1,8 @@
 """A character-level bidirectional LSTM with a CRF on top, in numpy, that tags spans in text.
 
-Texts are looked at through windows of ``WINDOW`` characters that start every ``STEP``.  Each window
-is decoded by itself, and every character takes its tag from the one window in whose middle it
-lies; spans are then read from the tags of the whole text, so they may be longer than a window.
+Texts are looked at through windows of ``WINDOW`` characters that start every ``STEP``.  Every character
+takes its scores from the one window in whose middle it lies.  All windows in a row are then decoded
+as one sequence, so spans may be longer than a window and don't change their kind at its edge.
 """
 
 from __future__ import annotations
@@ -119,24 +119,45 @@ class Tagger:
 
         self.weights = descend(self.weights, gradient, steps, 0.01).astype(np.float32)
 
-    def decode(self, x: np.ndarray) -> np.ndarray:
-        """The most likely tags of each window (Viterbi)."""
-        scores, moves = self._forward(self.weights, x)[3:]
-        best, came = scores[:, 0], []
-        for t in range(1, x.shape[1]):
+    def decode(self, scores: np.ndarray, follows: np.ndarray) -> np.ndarray:
+        """The most likely tags of all cells, given the ``scores`` of their characters and which cells
+        continue the one before.  The best ways through each cell, for every pair of tags before and at
+        its end, are found for all cells at once; only these are then followed from cell to cell."""
+        moves = np.where(self._barred, -1e4, self._unpack(self.weights)[4])
+        n, length, tags = scores.shape
+        ways = moves + scores[:, 0][:, None]
+        for t in range(1, length):
+            ways = np.stack([(ways + moves[:, j]).max(2) for j in range(tags)], 2) + scores[:, t][:, None]
+        came, best, closing = np.zeros((n, tags), np.int64), None, np.zeros(n, np.int64)
+        for c in range(n):
+            if follows[c]:
+                paths = best[:, None] + ways[c]
+                came[c], best = paths.argmax(0), paths.max(0)
+            else:
+                best = ways[c, 0]
+            best = best - best.max()
+            closing[c] = best.argmax()
+        for c in range(n - 1, 0, -1):
+            if follows[c]:
+                closing[c - 1] = came[c, closing[c]]
+        entry = np.where(follows, np.append(0, closing[:-1]), 0)
+        best, back = moves[entry] + scores[:, 0], []
+        for t in range(1, length):
             paths = best[:, :, None] + moves
-            came.append(paths.argmax(1))
+            back.append(paths.argmax(1))
             best = paths.max(1) + scores[:, t]
-        tags = [best.argmax(1)]
-        for step in reversed(came):
-            tags.append(step[np.arange(len(x)), tags[-1]])
-        return np.stack(tags[::-1], 1)
+        found = [closing]
+        for step in reversed(back):
+            found.append(step[np.arange(n), found[-1]])
+        return np.stack(found[::-1], 1)
 
     def spans(self, classes: list[np.ndarray], cells: list[np.ndarray]) -> list[list[tuple[int, int, int]]]:
         """Spans (kind, start, end) of several texts, looking at the given cells of each."""
         parts = [windows(c, at) for c, at in zip(classes, cells)]
         x = np.concatenate(parts)
-        tags = np.concatenate([self.decode(x[i:i + 1024]) for i in range(0, len(x), 1024)])[:, MARGIN:MARGIN + STEP]
+        scores = np.concatenate([self._forward(self.weights, x[i:i + 1024])[3][:, MARGIN:MARGIN + STEP]
+                                 for i in range(0, len(x), 1024)])
+        tags = self.decode(scores, np.concatenate([np.diff(at, prepend=-2) == 1 for at in cells]))
         found, used = [], 0
         for c, at in zip(classes, cells):
             whole = np.zeros((len(c) // STEP + 2) * STEP, np.int64)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
@@ -53,6 +54,38 @@ def test_model_learns_the_regular_spans():
     assert sum(f == personal_data.regular_spans(t) for f, t in zip(found, texts[250:])) > 40
 
 
+def test_addresses_with_spelt_out_signs_are_found(spark):
+    """All names and addresses are made up for the test."""
+    draw = random.Random(6)
+    word = lambda: "".join(draw.choice(["ka", "lo", "mi", "ru", "te", "no"]) for _ in range(draw.randint(1, 4)))
+    talk = lambda n: " ".join(word() for _ in range(n))
+    texts = [f"{talk(30)} {draw.randint(1, 2000)} {talk(9)} {word()}@{word()}.org {talk(5)}" for _ in range(300)]
+    asked = {1000: ("write to ", "jane [at] example.org", " for more"), 1001: (talk(20) + " ", "temi (at) rulo (dot) com", ", " + talk(20)),
+             1002: (talk(40) + " ", "kano.lo[at]mite.net", ""), 1003: (talk(9) + " 4111 1111 1111 1112 ", "", talk(9))}
+    docs = spark.createDataFrame([*enumerate(texts), *((i, "".join(p)) for i, p in asked.items())], "doc_id long, text string")
+    rows = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
+    assert {i: rows[i].spans for i in asked} == {
+        i: f"email:{len(a)}:{len(a) + len(b)}" if b else "" for i, (a, b, _) in asked.items()}
+    for i, text in enumerate(texts):
+        regular = personal_data.regular_spans(text)
+        assert rows[i].base_spans == personal_data.spell(regular) and rows[i].n_email == len(regular) == 1
+    assert sum(rows[i].spans != rows[i].base_spans for i in range(300)) <= 3
+
+
+def test_windows_are_decoded_as_one_sequence():
+    tagger, draw = personal_data.Tagger(2), np.random.default_rng(1)
+    scores = draw.normal(size=(6, 4, 5))
+    tags = tagger.decode(scores, np.array([False, True, True, False, True, True]))
+    moves = np.where(tagger._barred, -1e4, tagger._unpack(tagger.weights)[4])
+    for run in (slice(0, 3), slice(3, 6)):
+        flat, best, paths = scores[run].reshape(-1, 5), np.append(0, np.full(4, -1e9)), [[]] * 5
+        for row in flat:
+            came = (best[:, None] + moves).argmax(0)
+            best = (best[:, None] + moves).max(0) + row
+            paths = [[*paths[k], tag] for tag, k in enumerate(came)]
+        assert tags[run].ravel().tolist() == paths[best.argmax()]
+
+
 def test_windows_without_a_span_come_from_all_texts(monkeypatch):
     seen = []
     monkeypatch.setattr(personal_data.Tagger, "fit", lambda self, x, y: seen.append(x))
