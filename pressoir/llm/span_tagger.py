@@ -119,15 +119,22 @@ class Tagger:
 
         self.weights = descend(self.weights, gradient, steps, 0.01).astype(np.float32)
 
+    @staticmethod
+    def _ways(scores: np.ndarray, moves: np.ndarray) -> np.ndarray:
+        """Score of the best way through each cell, by the tag before it and the tag at its end."""
+        by_tag = np.ascontiguousarray(scores.transpose(1, 2, 0))  # cells last, as numpy is quickest along them
+        ways = moves[:, :, None] + by_tag[0]
+        for row in by_tag[1:]:
+            ways = np.stack([(ways + to[:, None]).max(1) for to in moves.T], 1) + row
+        return ways.transpose(2, 0, 1)
+
     def decode(self, scores: np.ndarray, follows: np.ndarray) -> np.ndarray:
         """The most likely tags of all cells, given the ``scores`` of their characters and which cells
         continue the one before.  The best ways through each cell, for every pair of tags before and at
         its end, are found for all cells at once; only these are then followed from cell to cell."""
         moves = np.where(self._barred, -1e4, self._unpack(self.weights)[4])
         n, length, tags = scores.shape
-        ways = moves + scores[:, 0][:, None]
-        for t in range(1, length):
-            ways = np.stack([(ways + moves[:, j]).max(2) for j in range(tags)], 2) + scores[:, t][:, None]
+        ways = np.concatenate([self._ways(scores[i:i + 1024], moves) for i in range(0, n, 1024)])
         came, best, closing = np.zeros((n, tags), np.int64), None, np.zeros(n, np.int64)
         for c in range(n):
             if follows[c]:
