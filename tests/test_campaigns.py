@@ -150,3 +150,11 @@ def test_terms_and_thresholds(spark, base):
     report = {r["threshold"]: tuple(r)[1:] for r in campaigns.threshold_report_of(scored).collect()}
     assert len(report) == 19 and report[0.3] == (1, 1, 1, 1, 0.5) and report[0.05][:4] == (2, 1, 0, 1)
     assert campaigns.threshold_report_of(scored.limit(0)).where("f1 is null and true_positives = 0").count() == 19
+
+
+def test_regression_steps_run_few_tasks_however_the_rows_are_dealt(spark, base):
+    train, _ = campaigns._parts(spark, base)
+    rows, tasks = classifier.store_terms(train.repartition(40))
+    vectors = classifier._store_vectors(classifier.fit_features(train, 5.0), rows, tasks)
+    assert (tasks, vectors.rdd.getNumPartitions()) == (1, 1)
+    assert vectors.count() == train.where("country2 IS NOT NULL").count()
