@@ -46,7 +46,11 @@ def check_new_months(spark: SparkSession, purchases: DataFrame, folder: str, sto
     (after ``stop_after`` years, in tests) goes on where it was.
     """
     month = F.coalesce(F.date_format("dates", "yyyy-MM"), F.lit(UNDATED))
-    rows = purchases.distinct().withColumn("month", month)
+    distinct = purchases.distinct().withColumn("month", month)
+    # Written in the order of months, so that each year's summary reads little more than its own rows.
+    path = f"{run_dir(spark, 'purchase-months')}/rows"
+    distinct.sortWithinPartitions("month").write.parquet(path)
+    rows = spark.read.schema(distinct.schema).parquet(path)
     log, content = f"{folder}/_months", writes.checksums(rows, "month")
     done = writes.logged(spark, log)
     todo = sorted(m for m, sums in content.items() if done.get(m, "").split("@")[0] != sums)
