@@ -158,3 +158,9 @@ def test_regression_steps_run_few_tasks_however_the_rows_are_dealt(spark, base):
     vectors = classifier._store_vectors(classifier.fit_features(train, 5.0), rows, tasks)
     assert (tasks, vectors.rdd.getNumPartitions()) == (1, 1)
     assert vectors.count() == train.where("country2 IS NOT NULL").count()
+
+
+def test_training_and_scoring_find_copies_in_the_table_once(spark, base):
+    for part in campaigns._parts(spark, base):
+        plan = part._jdf.queryExecution().toString()
+        assert f"{base}/campaigns.parquet" not in plan and "Aggregate" not in plan
