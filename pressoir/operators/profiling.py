@@ -83,7 +83,8 @@ def candidate_key_check(df: DataFrame, x: Sequence[str]) -> tuple[bool, int, boo
 
 
 @contextmanager
-def _evidence(df: DataFrame) -> Iterator[difference_sets.Evidence]:
+def evidence_of(df: DataFrame) -> Iterator[difference_sets.Evidence]:
+    """What is known about the rows of ``df``, for several searches to share."""
     found = difference_sets.Evidence(df)
     try:
         yield found
@@ -95,7 +96,7 @@ def discover_dependencies(df: DataFrame, max_lhs: int = 3) -> list[tuple[list[st
     """Every non-empty column set of at most ``max_lhs`` columns with the columns outside it
     that it determines (non-minimal sets included)."""
     n = len(df.columns)
-    with _evidence(df) as evidence:
+    with evidence_of(df) as evidence:
         least = difference_sets.find_determinants(evidence, range(n), max_lhs)
         out = []
         for chosen in (c for size in range(1, min(max_lhs, n) + 1) for c in combinations(range(n), size)):
@@ -115,22 +116,27 @@ def discover_superkeys(df: DataFrame, max_size: int = 3) -> list[tuple[list[str]
 
 def discover_keys(df: DataFrame) -> list[tuple[list[str], int]]:
     """All minimal keys, smallest first; the full column set when no proper subset is one."""
-    with _evidence(df) as evidence:
-        found = [evidence.names_of(x) for x in difference_sets.find_keys(evidence)]
+    with evidence_of(df) as evidence:
+        return keys_in(evidence)
+
+
+def keys_in(evidence: difference_sets.Evidence) -> list[tuple[list[str], int]]:
+    """``discover_keys`` on evidence that other searches may share."""
+    found = [evidence.names_of(x) for x in difference_sets.find_keys(evidence)]
     return [(k, len(k)) for k in sorted(found, key=lambda k: (len(k), ",".join(k)))]
 
 
-def minimal_dependencies(df: DataFrame, targets: Iterable[str], superkeys: Sequence[frozenset]) -> dict[frozenset, set[str]]:
+def minimal_dependencies(evidence: difference_sets.Evidence, targets: Iterable[str],
+                         superkeys: Sequence[frozenset]) -> dict[frozenset, set[str]]:
     """For each column in ``targets``, the smallest column sets of any size that determine it, but
     for sets that hold one of ``superkeys``."""
-    with _evidence(df) as evidence:
-        numbers = [evidence.columns.index(t) for t in targets]
-        least = difference_sets.find_determinants(evidence, numbers, len(evidence.columns))
-        found: dict[frozenset, set[str]] = {}
-        for a, sets in least.items():
-            for x in (frozenset(evidence.names_of(s)) for s in sets if s):
-                if not any(k <= x for k in superkeys):
-                    found.setdefault(x, set()).add(evidence.columns[a])
+    numbers = [evidence.columns.index(t) for t in targets]
+    least = difference_sets.find_determinants(evidence, numbers, len(evidence.columns))
+    found: dict[frozenset, set[str]] = {}
+    for a, sets in least.items():
+        for x in (frozenset(evidence.names_of(s)) for s in sets if s):
+            if not any(k <= x for k in superkeys):
+                found.setdefault(x, set()).add(evidence.columns[a])
     return found
 
 

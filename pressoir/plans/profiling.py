@@ -207,13 +207,15 @@ def normal_form_rows(df: DataFrame) -> list[tuple[str, list[str], list[str]]]:
 
     Left sides of every size count; that of a column with one value throughout is empty.
     """
-    keys = [frozenset(k) for k, _ in profiling.discover_keys(df)]
-    prime = frozenset().union(*keys)
+    constant = {c for c, _ in profiling.attribute_closure(df, [])}
+    with profiling.evidence_of(df) as evidence:
+        keys = [frozenset(k) for k, _ in profiling.keys_in(evidence)]
+        prime = frozenset().union(*keys)
+        constant -= prime
+        found = profiling.minimal_dependencies(evidence, set(df.columns) - prime - constant, keys)
     out = [("key", sorted(k), []) for k in keys]
-    constant = {c for c, _ in profiling.attribute_closure(df, [])} - prime
     if constant:
         out.append(("non_key_dependency", [], sorted(constant)))
-    found = profiling.minimal_dependencies(df, set(df.columns) - prime - constant, keys)
     out += [("non_key_dependency", sorted(x), sorted(det)) for x, det in found.items()]
     return out
 

@@ -10,7 +10,7 @@ from itertools import combinations
 
 import pytest
 
-from pressoir.operators import profiling
+from pressoir.operators import difference_sets, profiling
 from pressoir.plans.profiling import normal_form_rows
 
 #: Cellar rows: a bottle's shelf fixes its room, and grower and year fix the label.
@@ -62,3 +62,10 @@ def test_report_finds_wide_and_empty_left_sides(spark):
     assert ("key", ["visit"], []) in found
     assert ("non_key_dependency", [], ["shop"]) in found
     assert ("non_key_dependency", ["colour", "cork", "size"], ["price"]) in found
+
+
+def test_report_prepares_the_rows_of_a_table_once(spark, monkeypatch):
+    made, init = [], difference_sets.Evidence.__init__
+    monkeypatch.setattr(difference_sets.Evidence, "__init__", lambda self, df: (made.append(df), init(self, df))[1])
+    normal_form_rows(spark.createDataFrame(BOTTLES[1], BOTTLES[0]))
+    assert len(made) == 1
