@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -112,6 +113,28 @@ def test_tuning_skips_empty_vocabularies(spark, base):
     assert res.best_min_df == 5.0
 
 
+def test_search_counts_the_terms_once(spark, base, monkeypatch):
+    fits, fit = [], CountVectorizer.fit
+    monkeypatch.setattr(CountVectorizer, "fit", lambda self, *a: fits.append(self) or fit(self, *a))
+    train, test = campaigns._parts(spark, base)
+    tagged = features.split_by_hash(train, "project_id", 1, 0.7, "fit", "validate", "tune_part")
+    res = classifier.tune(tagged, reg_params=[0.1], min_dfs=[5.0, 0.4, 100000.0], parallelism=2)
+    assert len(fits) == 1 and [c[2] is None for c in res.candidates] == [False, False, True]
+    alone = classifier.score(classifier.fit(train, res.best_reg_param, res.best_min_df), test).collect()
+    found = {r["project_id"]: r["probability"] for r in classifier.score(res.model, test).collect()}
+    assert len(alone) == len(found) and all(abs(found[r["project_id"]] - r["probability"]) < 1e-6 for r in alone)
+
+
+def test_rare_terms_of_shared_counts_weigh_nothing(spark, base):
+    rows, _ = classifier.store_terms(campaigns._parts(spark, base)[0])
+    counts = classifier._fit_counts(rows, 5.0)
+    df = classifier._fit_on_counts(counts, counts.transform(rows)).stages[3].docFreq
+    least = sorted(df)[len(df) // 2]
+    shared, alone = classifier._fit_on_counts(counts, counts.transform(rows), least), classifier._fit_on_terms(rows, least)
+    weights = [{t: w for t, w in zip(m.stages[2].vocabulary, m.stages[3].idf.toArray()) if w} for m in (shared, alone)]
+    assert weights[0] == weights[1] and 0 < len(weights[0]) < len(df)
+
+
 def test_unknown_outcomes_are_scored_with_the_saved_model(spark, base, tmp_path):
     train, test = campaigns._parts(spark, base)
     campaigns.save_model(spark, classifier.fit(train, 0.1, 5.0), str(tmp_path))
