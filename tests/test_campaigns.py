@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
@@ -125,6 +126,23 @@ def test_search_counts_the_terms_once(spark, base, monkeypatch):
     assert len(alone) == len(found) and all(abs(found[r["project_id"]] - r["probability"]) < 1e-6 for r in alone)
 
 
+def test_search_writes_the_vectors_once_for_all_candidates(spark, base, monkeypatch):
+    stored, store, sizes, fit = [], classifier._store_vectors, [], LogisticRegression.fit
+    monkeypatch.setattr(classifier, "_store_vectors", lambda *a: stored.append(store(*a)) or stored[-1])
+    monkeypatch.setattr(LogisticRegression, "fit", lambda self, df: sizes.append(df.first()["features"].size) or fit(self, df))
+    tagged = features.split_by_hash(campaigns._parts(spark, base)[0], "project_id", 1, 0.7, "fit", "validate", "tune_part")
+    doc_freq = sorted(classifier.fit_features(tagged.where("tune_part = 'fit'"), 5.0).stages[3].docFreq)
+    min_dfs = [5.0, float(doc_freq[len(doc_freq) // 2])]
+    stored.clear()
+    found = classifier.tune(tagged, reg_params=[0.1], min_dfs=min_dfs, parallelism=1)
+    assert len(stored) == 3 and sizes[1] < sizes[0]   # the parts to fit and to validate, and all rows for the last fit
+    for min_df, size, (_, _, f1, _) in zip(min_dfs, list(sizes), found.candidates):
+        alone = classifier.fit(tagged.where("tune_part = 'fit'"), 0.1, min_df)
+        assert alone.stages[-1].numFeatures == size
+        assert abs(classifier.f1_value(classifier.score(alone, tagged.where("tune_part = 'validate'"))) - f1) < 1e-12
+    assert all(not v.schema["features"].metadata and "parquet" not in v._jdf.queryExecution().toString() for v in stored[:3])
+
+
 def test_rare_terms_of_shared_counts_weigh_nothing(spark, base):
     rows, _ = classifier.store_terms(campaigns._parts(spark, base)[0])
     counts = classifier._fit_counts(rows, 5.0)
